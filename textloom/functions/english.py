@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from textloom.functions.arrays import let
 from textloom.sources import lookups as lkp
 from textloom.sources.lookups import Lookups
 
@@ -52,16 +53,18 @@ def english_sentences(text: Column, lk: Lookups) -> Column:
     the sentences, the trailing empty piece being dropped.
     """
     abbrs = lkp.abbreviation_array(lk)
-    ws = words(text)
-    n = F.size(ws)
 
-    def mark(w: Column, i: Column) -> Column:
-        ends = (w.rlike(SENTENCE_END) & ~F.array_contains(abbrs, F.lower(w))) | (i == n - 1)
-        return F.when(ends, F.concat(w, F.lit("\n"))).otherwise(w)
+    def cut(ws: Column) -> Column:
+        last = F.size(ws) - 1
 
-    joined = F.array_join(F.transform(ws, mark), " ")
-    pieces = F.split(joined, "\n ?", -1)
-    return F.coalesce(F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0))), F.array().cast("array<string>"))
+        def mark(w: Column, i: Column) -> Column:
+            ends = (w.rlike(SENTENCE_END) & ~F.array_contains(abbrs, F.lower(w))) | (i == last)
+            return F.when(ends, F.concat(w, F.lit("\n"))).otherwise(w)
+
+        pieces = F.split(F.array_join(F.transform(ws, mark), " "), "\n ?", -1)
+        return F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
+
+    return F.coalesce(let(words(text), cut), F.array().cast("array<string>"))
 
 
 def tokens(sentence: Column) -> Column:
@@ -84,32 +87,35 @@ def tags(toks: Column, lk: Lookups) -> Column:
 
 def mention_spans(toks: Column, pos: Column) -> Column:
     """Maximal runs of NNP as structs (start_tok, end_tok, name), in order."""
-    flags = F.transform(pos, lambda p: p == "NNP")
-    n = F.size(flags)
-
-    def prev_flag(i: Column) -> Column:
-        return F.element_at(flags, F.greatest(i, F.lit(1)))
-
-    def next_flag(i: Column) -> Column:
-        return F.element_at(flags, F.least(i + 2, n))
 
-    starts = F.filter(
-        F.transform(flags, lambda f, i: F.when(f & ((i == 0) | ~prev_flag(i)), i).otherwise(-1)),
-        lambda i: i >= 0,
-    )
-    ends = F.filter(
-        F.transform(flags, lambda f, i: F.when(f & ((i == n - 1) | ~next_flag(i)), i).otherwise(-1)),
-        lambda i: i >= 0,
-    )
-    return F.zip_with(
-        starts,
-        ends,
-        lambda s, e: F.struct(
-            s.cast("int").alias("start_tok"),
-            e.cast("int").alias("end_tok"),
-            F.array_join(F.slice(toks, s + 1, e - s + 1), " ").alias("name"),
-        ),
-    )
+    def spans(flags: Column) -> Column:
+        n = F.size(flags)
+
+        def prev_flag(i: Column) -> Column:
+            return F.element_at(flags, F.greatest(i, F.lit(1)))
+
+        def next_flag(i: Column) -> Column:
+            return F.element_at(flags, F.least(i + 2, n))
+
+        starts = F.filter(
+            F.transform(flags, lambda f, i: F.when(f & ((i == 0) | ~prev_flag(i)), i).otherwise(-1)),
+            lambda i: i >= 0,
+        )
+        ends = F.filter(
+            F.transform(flags, lambda f, i: F.when(f & ((i == n - 1) | ~next_flag(i)), i).otherwise(-1)),
+            lambda i: i >= 0,
+        )
+        return F.zip_with(
+            starts,
+            ends,
+            lambda s, e: F.struct(
+                s.cast("int").alias("start_tok"),
+                e.cast("int").alias("end_tok"),
+                F.array_join(F.slice(toks, s + 1, e - s + 1), " ").alias("name"),
+            ),
+        )
+
+    return let(F.transform(pos, lambda p: p == "NNP"), spans)
 
 
 def label_of(name: Column, lk: Lookups) -> Column:
