@@ -1,0 +1,58 @@
+"""Tables kept as numbered snapshots with a commit log.
+
+Plain Parquet has no MERGE, and overwriting a folder that is being read
+destroys it. A merge job therefore reads snapshot ``v=N``, writes the merged
+result to a fresh folder ``v=N+1`` and then appends one row to the
+``_commits`` log naming the run and the version. The log row is the commit
+point: a run that stops before it leaves an uncommitted folder that the
+next attempt simply overwrites, and a run whose key is already in the log
+is skipped, which makes reruns idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self._log_path)
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int | None:
+        log = self.commits()
+        if log is None:
+            return None
+        return log.agg(F.max("version")).first()[0]
+
+    def is_committed(self, key: str) -> bool:
+        log = self.commits()
+        return log is not None and log.filter(F.col("key") == key).limit(1).count() > 0
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        v = self.latest_version() if version is None else version
+        return None if v is None else self.spark.read.parquet(self.path(v))
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        """Write an uncommitted version (replacing any leftover of a failed attempt)."""
+        df.write.mode("overwrite").parquet(self.path(version))
+        return self.spark.read.parquet(self.path(version))
+
+    def commit(self, key: str, version: int) -> None:
+        row = self.spark.createDataFrame([(key, version)], "key string, version int")
+        row.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(self._log_path)

@@ -31,3 +31,25 @@ def triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def triple_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV files: file_id, path, body, arrived_at."""
     return read_table(spark, data_dir, "triple_files")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """The table ``name`` of ``data_dir`` read as a stream of its Parquet files.
+
+    The schema is taken from the table itself; each micro-batch reads at
+    most ``max_files_per_trigger`` new files.
+    """
+    schema = read_table(spark, data_dir, name).schema
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        # A single-file table: watch its folder for that file name only.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
