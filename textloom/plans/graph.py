@@ -190,6 +190,8 @@ def graph_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("new_edges", F.lit(0)).cast("long").alias("new_edges"),
         )
     )
+    # One row per batch: a small table, kept for the two running totals.
+    per_batch = per_batch.cache()
     out = running_aggregate(per_batch, "batch_id", "new_vertices", "total_vertices")
     out = running_aggregate(out, "batch_id", "new_edges", "total_edges")
     return out.select(
