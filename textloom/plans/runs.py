@@ -116,3 +116,11 @@ def stream_graph_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.stored_graph(spark, graph_dir).select(
         "kind", "id", "label", "name", "chapter", "src", "type", "dst", "first_batch", "last_batch"
     )
+
+
+def train_pronoun_resolver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the training folds, save the model, return held-out predictions."""
+    from textloom.plans import training
+
+    _, predictions = training.train_resolver(spark, data_dir, f"{new_run_dir(spark, 'resolver')}/model")
+    return predictions
