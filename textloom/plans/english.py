@@ -210,3 +210,14 @@ def resolution_accuracy_vs_gold(spark: SparkSession, data_dir: str) -> DataFrame
         )
         .withColumn("accuracy", (F.col("n_correct") / F.col("n_labelled")).cast("double"))
     )
+
+
+def learned_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English sentences cut by boundaries learned from the English corpus itself."""
+    from textloom.operators import boundaries as bd
+
+    docs = english_documents(spark, data_dir)
+    model = bd.learn(docs)
+    return docs.select("doc_id", F.posexplode(bd.learned_sentences(F.col("text"), model)).alias("sent_id", "sentence")).withColumn(
+        "sent_id", F.col("sent_id").cast("int")
+    )
