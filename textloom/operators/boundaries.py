@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textloom.functions.arrays import let
+from textloom.functions.arrays import explode_rows, let
 from textloom.functions.english import SENTENCE_END, words
 from textloom.session import bounded_rows
 
@@ -61,7 +61,7 @@ def word_pairs(docs: DataFrame) -> DataFrame:
     def pairs(ws: Column) -> Column:
         return F.transform(ws, lambda w, i: F.struct(w.alias("word"), F.get(ws, i + 1).alias("next")))
 
-    return docs.select(F.explode(let(words(F.col("text")), pairs)).alias("p")).select("p.word", "p.next")
+    return explode_rows(docs, [], let(words(F.col("text")), pairs), "p").select("p.word", "p.next")
 
 
 def learn_abbreviations(pairs: DataFrame, params: BoundaryParams = BoundaryParams()) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textloom.functions import english as en
+from textloom.functions.arrays import explode_rows, posexplode_rows
 from textloom.sources.lookups import Lookups
 
 
@@ -23,42 +24,38 @@ def annotate(docs: DataFrame, lk: Lookups, keep: Sequence[str] = ()) -> DataFram
 
 
 def _sentence_rows(annotated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return annotated.select(
-        "doc_id", *keep, F.posexplode("sents").alias("sent_id", "s")
-    ).withColumn("sent_id", F.col("sent_id").cast("int"))
+    return posexplode_rows(annotated, ["doc_id", *keep], F.col("sents"), "sent_id", "s").withColumn(
+        "sent_id", F.col("sent_id").cast("int")
+    )
 
 
 def split_english_sentences(docs: DataFrame, lk: Lookups) -> DataFrame:
     """doc_id, sent_id, sentence; documents with no word give no rows."""
-    return docs.select(
-        "doc_id", F.posexplode(en.english_sentences(F.col("text"), lk)).alias("sent_id", "sentence")
+    return posexplode_rows(
+        docs, ["doc_id"], en.english_sentences(F.col("text"), lk), "sent_id", "sentence"
     ).withColumn("sent_id", F.col("sent_id").cast("int"))
 
 
 def tokenize(annotated: DataFrame) -> DataFrame:
     """doc_id, sent_id, tok_id, token."""
-    return _sentence_rows(annotated).select(
-        "doc_id", "sent_id", F.posexplode("s.tokens").alias("tok_id", "token")
-    ).withColumn("tok_id", F.col("tok_id").cast("int"))
+    return posexplode_rows(_sentence_rows(annotated), ["doc_id", "sent_id"], F.col("s.tokens"), "tok_id", "token").withColumn(
+        "tok_id", F.col("tok_id").cast("int")
+    )
 
 
 def tag_tokens(annotated: DataFrame) -> DataFrame:
     """doc_id, sent_id, tok_id, token, pos."""
     zipped = F.arrays_zip(F.col("s.tokens").alias("token"), F.col("s.tags").alias("pos"))
-    return (
-        _sentence_rows(annotated)
-        .select("doc_id", "sent_id", F.posexplode(zipped).alias("tok_id", "t"))
-        .select("doc_id", F.col("sent_id"), F.col("tok_id").cast("int"), "t.token", "t.pos")
+    return posexplode_rows(_sentence_rows(annotated), ["doc_id", "sent_id"], zipped, "tok_id", "t").select(
+        "doc_id", F.col("sent_id"), F.col("tok_id").cast("int"), "t.token", "t.pos"
     )
 
 
 def chunk_entities(annotated: DataFrame, keep: Sequence[str] = (), with_agreement: bool = False) -> DataFrame:
     """doc_id, *keep, sent_id, start_tok, end_tok, name, label (, agreement)."""
     cols = ["m.start_tok", "m.end_tok", "m.name", "m.label"] + (["m.agreement"] if with_agreement else [])
-    return (
-        _sentence_rows(annotated, keep)
-        .select("doc_id", *keep, "sent_id", F.explode("s.mentions").alias("m"))
-        .select("doc_id", *keep, "sent_id", *cols)
+    return explode_rows(_sentence_rows(annotated, keep), ["doc_id", *keep, "sent_id"], F.col("s.mentions"), "m").select(
+        "doc_id", *keep, "sent_id", *cols
     )
 
 

@@ -20,14 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textloom.functions import text as tx
+from textloom.functions.arrays import posexplode_rows
 
 
 def normalize_lines(docs: DataFrame) -> DataFrame:
     """One row per line, empty lines included: doc_id, line_no, line."""
-    return docs.select(
-        "doc_id",
-        F.posexplode(tx.normalized_lines(F.col("text"))).alias("line_no", "line"),
-    )
+    return posexplode_rows(docs, ["doc_id"], tx.normalized_lines(F.col("text")), "line_no", "line")
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
@@ -37,10 +35,9 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
 
 def split_segments(docs: DataFrame, terminators: str = tx.DEFAULT_TERMINATORS) -> DataFrame:
     """One row per piece before any length test: doc_id, seg_no, segment, terminated."""
-    return docs.select(
-        "doc_id",
-        F.posexplode(tx.segments(F.col("text"), terminators)).alias("seg_no", "segment"),
-    ).withColumn("terminated", tx.is_terminated(F.col("segment"), terminators))
+    return posexplode_rows(docs, ["doc_id"], tx.segments(F.col("text"), terminators), "seg_no", "segment").withColumn(
+        "terminated", tx.is_terminated(F.col("segment"), terminators)
+    )
 
 
 def segments_from_lines(lines: DataFrame, terminators: str = tx.DEFAULT_TERMINATORS) -> DataFrame:
@@ -56,9 +53,8 @@ def segments_from_lines(lines: DataFrame, terminators: str = tx.DEFAULT_TERMINAT
             "",
         ).alias("glued")
     )
-    return glued.select(
-        "doc_id",
-        F.posexplode(F.regexp_extract_all("glued", F.lit(pattern), 0)).alias("seg_no", "segment"),
+    return posexplode_rows(
+        glued, ["doc_id"], F.regexp_extract_all("glued", F.lit(pattern), 0), "seg_no", "segment"
     ).withColumn("terminated", tx.is_terminated(F.col("segment"), terminators))
 
 
@@ -100,11 +96,7 @@ def segment_sentences(
     Equivalent to normalize_lines, drop_blank_lines, split_segments and
     drop_short_segments in sequence, but computed in one projection.
     """
-    return docs.select(
-        "doc_id",
-        *keep,
-        F.posexplode(tx.sentences(F.col("text"), terminators, min_chars)).alias("sent_id", "sentence"),
-    )
+    return posexplode_rows(docs, ["doc_id", *keep], tx.sentences(F.col("text"), terminators, min_chars), "sent_id", "sentence")
 
 
 def count_sentences(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.functions import text as tx
+from textloom.functions.arrays import explode_rows
 from textloom.operators import segment as seg
 from textloom.operators.ranking import global_rank
 from textloom.sources.corpus import current_documents
@@ -103,9 +104,9 @@ def sentences_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sentence_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = current_corpus(spark, data_dir, ("lang",))
-    return docs.select(
-        tx.normalize_lang(F.col("lang")).alias("lang_norm"),
-        F.explode(F.transform(tx.sentences(F.col("text")), lambda s: F.length(s))).alias("len"),
+    return explode_rows(
+        docs, [tx.normalize_lang(F.col("lang")).alias("lang_norm")],
+        F.transform(tx.sentences(F.col("text")), lambda s: F.length(s)), "len",
     )
 
 
@@ -171,10 +172,7 @@ def terminator_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = current_corpus(spark, data_dir, ("lang",))
     last = F.substring(F.col("sentence"), -1, 1)
     return (
-        docs.select(
-            tx.normalize_lang(F.col("lang")).alias("lang_norm"),
-            F.explode(tx.sentences(F.col("text"))).alias("sentence"),
-        )
+        explode_rows(docs, [tx.normalize_lang(F.col("lang")).alias("lang_norm")], tx.sentences(F.col("text")), "sentence")
         .select("lang_norm", F.when(last.isin(ENDINGS), last).otherwise(F.lit("none")).alias("ending"))
         .groupBy("lang_norm", "ending")
         .agg(F.count(F.lit(1)).alias("n_sentences"))

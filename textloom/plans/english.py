@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.functions import text as tx
+from textloom.functions.arrays import posexplode_rows
 from textloom.operators import coref as cr
 from textloom.operators import mentions as mn
 from textloom.operators.ranking import top_k_per_group
@@ -178,9 +179,7 @@ def numbered_pronouns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pronoun occurrences numbered per document in (sent_id, tok_id) order: doc_id, pron_no, ..."""
     lk = load_lookups(spark, data_dir)
     ann = annotated_documents(spark, data_dir, lk=lk)
-    return ann.select(
-        "doc_id", F.posexplode(cr.resolutions(F.col("sents"), lk)).alias("pron_no", "r")
-    ).select(
+    return posexplode_rows(ann, ["doc_id"], cr.resolutions(F.col("sents"), lk), "pron_no", "r").select(
         "doc_id", F.col("pron_no").cast("int"), "r.sent_id", "r.tok_id", "r.pronoun", "r.by_distance", "r.by_agreement"
     )
 
@@ -218,6 +217,6 @@ def learned_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame
 
     docs = english_documents(spark, data_dir)
     model = bd.learn(docs)
-    return docs.select("doc_id", F.posexplode(bd.learned_sentences(F.col("text"), model)).alias("sent_id", "sentence")).withColumn(
+    return posexplode_rows(docs, ["doc_id"], bd.learned_sentences(F.col("text"), model), "sent_id", "sentence").withColumn(
         "sent_id", F.col("sent_id").cast("int")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.functions import text as tx
+from textloom.functions.arrays import posexplode_rows
 from textloom.operators import graph as g
 from textloom.operators import layout as lay
 from textloom.operators import mentions as mn
@@ -73,9 +74,9 @@ def sentence_files_job(spark: SparkSession, data_dir: str, out_dir: str) -> tupl
     require_schema(raw, DELIVERY_SCHEMA, "corpus_docs")
     sinks.write_parquet(quarantined_deliveries(raw), f"{out_dir}/quarantine", raw)
     docs = current_documents(raw, keep=())
-    sentences = docs.select(
-        "doc_id", F.posexplode(tx.sentences(F.col("text"))).alias("sent_id", "sentence")
-    ).withColumn("sent_id", F.col("sent_id").cast("int"))
+    sentences = posexplode_rows(docs, ["doc_id"], tx.sentences(F.col("text")), "sent_id", "sentence").withColumn(
+        "sent_id", F.col("sent_id").cast("int")
+    )
     sinks.write_parquet(sentences, f"{out_dir}/table", raw)
     table = spark.read.parquet(f"{out_dir}/table")
     sinks.write_sentences(table, f"{out_dir}/sentences", "\r", raw)

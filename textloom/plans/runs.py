@@ -80,8 +80,9 @@ def edge_list_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sentence_rows(docs: DataFrame) -> DataFrame:
     from textloom.functions import text as tx
+    from textloom.functions.arrays import posexplode_rows
 
-    return docs.select("doc_id", F.posexplode(tx.sentences(F.col("text"))).alias("sent_id", "sentence")).withColumn(
+    return posexplode_rows(docs, ["doc_id"], tx.sentences(F.col("text")), "sent_id", "sentence").withColumn(
         "sent_id", F.col("sent_id").cast("int")
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textloom.functions import csv as csvf
+from textloom.functions.arrays import posexplode_rows
 
 TRIPLE_FIELDS = ["source", "target", "edge"]
 EDGE_LIST_FIELDS = ["source", "target", "edge", "weight", "since"]
@@ -30,7 +31,7 @@ TRIPLE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in TRIPLE_F
 
 
 def _records(files: DataFrame) -> DataFrame:
-    return files.select("file_id", F.posexplode(csvf.records(F.col("body"))).alias("pos", "record"))
+    return posexplode_rows(files, ["file_id"], csvf.records(F.col("body")), "pos", "record")
 
 
 def triples_from_bodies(files: DataFrame, prefix: str = TRIPLES_PREFIX) -> DataFrame:
