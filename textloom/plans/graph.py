@@ -175,25 +175,32 @@ def graph_spans(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def graph_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New and cumulative vertices and edges per batch, merging batches in order."""
+    """New and cumulative vertices and edges per batch, merging batches in order.
+
+    Vertices (keyed by id) and edges (keyed by src, type, dst) get their
+    first batch in one aggregation over the projected rows, so the triples
+    are scanned and shuffled once for both.
+    """
     t = triples(spark, data_dir)
-    v, e = g.batch_spans(g.project_triples(t))
-    new_v = v.groupBy(F.col("first_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("new_vertices"))
-    new_e = e.groupBy(F.col("first_batch").alias("batch_id")).agg(F.count(F.lit(1)).alias("new_edges"))
+    firsts = (
+        g.project_triples(t, keep=("batch_id",))
+        .groupBy("kind", "id", "src", "type", "dst")
+        .agg(F.min("batch_id").alias("batch_id"))
+    )
+    new = firsts.groupBy("batch_id").agg(
+        F.count_if(F.col("kind") == "vertex").alias("new_vertices"),
+        F.count_if(F.col("kind") == "edge").alias("new_edges"),
+    )
     batches = t.select("batch_id").distinct()
-    per_batch = (
-        batches.join(new_v, "batch_id", "left")
-        .join(new_e, "batch_id", "left")
-        .select(
-            "batch_id",
-            F.coalesce("new_vertices", F.lit(0)).cast("long").alias("new_vertices"),
-            F.coalesce("new_edges", F.lit(0)).cast("long").alias("new_edges"),
-        )
+    per_batch = batches.join(new, "batch_id", "left").select(
+        "batch_id",
+        F.coalesce("new_vertices", F.lit(0)).cast("long").alias("new_vertices"),
+        F.coalesce("new_edges", F.lit(0)).cast("long").alias("new_edges"),
+    )
+    # Bucket edges come from the batch ids alone, a one-column scan.
+    out = running_aggregate(
+        per_batch, "batch_id", ["new_vertices", "new_edges"], ["total_vertices", "total_edges"], bounds=batches
     )
-    # One row per batch: a small table, kept for the two running totals.
-    per_batch = per_batch.cache()
-    out = running_aggregate(per_batch, "batch_id", "new_vertices", "total_vertices")
-    out = running_aggregate(out, "batch_id", "new_edges", "total_edges")
     return out.select(
         "batch_id", "new_vertices", "new_edges", F.col("total_vertices").cast("long"), F.col("total_edges").cast("long")
     )
@@ -201,8 +208,11 @@ def graph_growth_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches that landed before some batch with a smaller batch_id."""
-    landed = triples(spark, data_dir).groupBy("batch_id").agg(F.min("loaded_at").alias("landed_at"))
-    with_prev = running_aggregate(landed, "batch_id", "landed_at", "max_earlier_landed", how="max", inclusive=False)
+    t = triples(spark, data_dir)
+    landed = t.groupBy("batch_id").agg(F.min("loaded_at").alias("landed_at"))
+    with_prev = running_aggregate(
+        landed, "batch_id", "landed_at", "max_earlier_landed", how="max", inclusive=False, bounds=t.select("batch_id")
+    )
     return with_prev.filter(F.col("max_earlier_landed") > F.col("landed_at")).select(
         "batch_id",
         "landed_at",
