@@ -177,21 +177,32 @@ def write_property_graph(spark: SparkSession, vertices: DataFrame, edges: DataFr
     return g.property_graph_rows(spark.read.parquet(f"{graph_dir}/vertices"), spark.read.parquet(f"{graph_dir}/edges"))
 
 
+def replace_graph(spark: SparkSession, triples: DataFrame, graph_dir: str) -> tuple[dict, DataFrame]:
+    """Full refresh: replace the stored property graph with one built from ``triples``.
+
+    ``triples`` has source, target and edge columns (batch_id, line_no and
+    extra are kept in ``rejects`` when present). Nothing is replaced if the
+    destination is among the inputs; rows with no relation go to
+    ``rejects`` instead of failing the load.
+    """
+    for name in ("vertices", "edges", "rejects"):
+        sinks.check_not_reading(f"{graph_dir}/{name}", triples)
+    _, rejected = g.clean_triples(triples)
+    kept = [c for c in ("batch_id", "line_no", "source", "target", "extra") if c in triples.columns]
+    sinks.write_parquet(rejected.select(*kept), f"{graph_dir}/rejects", triples)
+    vertices, edges = g.property_graph(triples)
+    rows = write_property_graph(spark, vertices, edges, graph_dir, triples)
+    return {"rejected": spark.read.parquet(f"{graph_dir}/rejects").count()}, rows
+
+
 def full_refresh_job(spark: SparkSession, data_dir: str, graph_dir: str) -> tuple[dict, DataFrame]:
-    """Drop the stored property graph and rebuild it from every triple row.
+    """Drop the stored property graph and rebuild it from every row of ``kg_triples``.
 
-    Input is validated (schema, and the destination is not read by the job)
-    before anything is replaced; rows with no relation go to ``rejects``.
+    The input schema is validated before anything is replaced.
     """
     t = triples(spark, data_dir)
     require_schema(t, TRIPLE_SCHEMA, "kg_triples")
-    for name in ("vertices", "edges", "rejects"):
-        sinks.check_not_reading(f"{graph_dir}/{name}", t)
-    _, rejected = g.clean_triples(t)
-    sinks.write_parquet(rejected.select("batch_id", "line_no", "source", "target", "extra"), f"{graph_dir}/rejects", t)
-    vertices, edges = g.property_graph(t)
-    rows = write_property_graph(spark, vertices, edges, graph_dir, t)
-    return {"rejected": spark.read.parquet(f"{graph_dir}/rejects").count()}, rows
+    return replace_graph(spark, t, graph_dir)
 
 
 def csv_refresh_job(spark: SparkSession, data_dir: str, graph_dir: str) -> tuple[dict, DataFrame]:
