@@ -132,11 +132,17 @@ def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triple_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch: rows, distinct lines, header, rejects, empty ends, extra fields, repeated triples."""
+    """Per batch: rows, distinct lines, header, rejects, empty ends, extra fields, repeated triples.
+
+    A distinct line repeats a triple unless it is the triple's first
+    occurrence, so per batch the repeats are its distinct lines minus the
+    triples first seen in it. That needs only aggregations (with map-side
+    combining, so a very common triple is no hot spot), no join of lines
+    against first occurrences.
+    """
     t = triples(spark, data_dir)
     base = t.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("line_no").alias("n_distinct_lines"),
         F.max(g.is_header(F.col("source"), F.col("target"), F.col("edge"), F.col("line_no")).cast("int")).alias("_hdr"),
         F.sum(F.col("edge").isNull().cast("int")).cast("long").alias("n_rejects"),
         F.sum(
@@ -145,27 +151,29 @@ def triple_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("extra").isNotNull().cast("int")).cast("long").alias("n_extra"),
         F.min("loaded_at").alias("loaded_at"),
     )
-    # Distinct lines; a triple is a repeat on any line after its first occurrence.
-    lines = t.select("batch_id", "line_no", F.struct("source", "target", "edge").alias("triple")).dropDuplicates(
-        ["batch_id", "line_no"]
-    )
-    first = lines.groupBy("triple").agg(F.min(F.struct("batch_id", "line_no")).alias("_first"))
-    repeats = (
-        lines.join(first, "triple")
-        .filter(F.struct("batch_id", "line_no") > F.col("_first"))
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("n_repeat_triples"))
+    # One row per distinct (batch_id, line_no); repeated deliveries of a line carry the same triple.
+    lines = t.groupBy("batch_id", "line_no").agg(F.min(F.struct("source", "target", "edge")).alias("triple"))
+    n_lines = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_distinct_lines"))
+    n_first = (
+        lines.groupBy("triple")
+        .agg(F.min(F.struct("batch_id", "line_no")).alias("_first"))
+        .groupBy(F.col("_first.batch_id").alias("batch_id"))
+        .agg(F.count(F.lit(1)).alias("_n_first"))
     )
-    return base.join(repeats, "batch_id", "left").select(
-        "batch_id",
-        "n_rows",
-        "n_distinct_lines",
-        (F.col("_hdr") == 1).alias("has_header"),
-        "n_rejects",
-        "n_empty_end",
-        "n_extra",
-        F.coalesce("n_repeat_triples", F.lit(0)).cast("long").alias("n_repeat_triples"),
-        "loaded_at",
+    return (
+        base.join(n_lines, "batch_id")
+        .join(n_first, "batch_id", "left")
+        .select(
+            "batch_id",
+            "n_rows",
+            "n_distinct_lines",
+            (F.col("_hdr") == 1).alias("has_header"),
+            "n_rejects",
+            "n_empty_end",
+            "n_extra",
+            (F.col("n_distinct_lines") - F.coalesce("_n_first", F.lit(0))).cast("long").alias("n_repeat_triples"),
+            "loaded_at",
+        )
     )
 
 
