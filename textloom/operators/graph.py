@@ -79,14 +79,18 @@ def preview_edges(edges: DataFrame, order_by: Sequence[str], n: int = 5) -> Data
 
 
 def incidence(edges: DataFrame) -> DataFrame:
-    """Each edge seen from both ends: name, other, edge, is_out, is_in."""
-    out_side = edges.select(
-        F.col("src").alias("name"), F.col("dst").alias("other"), "edge", F.lit(1).alias("is_out"), F.lit(0).alias("is_in")
-    )
-    in_side = edges.select(
-        F.col("dst").alias("name"), F.col("src").alias("other"), "edge", F.lit(0).alias("is_out"), F.lit(1).alias("is_in")
-    )
-    return out_side.union(in_side)
+    """Each edge seen from both ends: name, other, edge, is_out, is_in.
+
+    Both rows come from one pass over ``edges`` (a generator, not a union),
+    so the edge table is scanned once.
+    """
+    def side(name: str, other: str, is_out: int) -> Column:
+        return F.struct(
+            F.col(name).alias("name"), F.col(other).alias("other"), F.col("edge").alias("edge"),
+            F.lit(is_out).alias("is_out"), F.lit(1 - is_out).alias("is_in"),
+        )
+
+    return edges.select(F.inline(F.array(side("src", "dst", 1), side("dst", "src", 0))))
 
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
