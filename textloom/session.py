@@ -12,8 +12,10 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder for checkpoints and job tables.
 
     The folder is the one named by ``spark.checkpoint.dir`` (or set through
-    ``SparkContext.setCheckpointDir``). Only when the session has none, as in
-    a local test session, a fresh private folder is made and registered.
+    ``SparkContext.setCheckpointDir``). Only a local-mode session without
+    one, as in tests, gets a fresh private folder; on a cluster a folder on
+    one machine would be invisible to the executors, so a missing setting
+    is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -23,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return conf.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     local = tempfile.mkdtemp(prefix="textloom-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
