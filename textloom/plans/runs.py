@@ -125,3 +125,25 @@ def train_pronoun_resolver(spark: SparkSession, data_dir: str) -> DataFrame:
 
     _, predictions = training.train_resolver(spark, data_dir, f"{new_run_dir(spark, 'resolver')}/model")
     return predictions
+
+
+def pretrained_pos_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the statistical tagger on the corpus, then tag every English token."""
+    from textloom.plans import pretrained
+
+    return pretrained.tagger_job(spark, data_dir, new_run_dir(spark, "tagger"))
+
+
+def pretrained_entity_chunking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the tagger and the chunker on the corpus, then chunk every English sentence."""
+    from textloom.plans import pretrained
+
+    return pretrained.chunker_job(spark, data_dir, new_run_dir(spark, "chunker"))
+
+
+def neural_coreference_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the neural resolver on labelled referents, then cluster every English document."""
+    from textloom.plans import pretrained
+
+    _, clusters = pretrained.neural_coref_job(spark, data_dir, new_run_dir(spark, "neural_coref"))
+    return clusters
