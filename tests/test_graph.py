@@ -126,6 +126,53 @@ def test_layout_single_and_empty(spark, scratch):
     assert lay.layout(spark, g.multigraph_vertices(none), none, os.path.join(scratch, "e")).count() == 0
 
 
+def _brute_force_round(pos, pairs, k, step):
+    """One layout round over all pairs of vertices, in plain Python."""
+    floor_d = k / 100.0
+    force = {name: [0.0, 0.0] for name in pos}
+    for a, b in pairs:
+        dx, dy = pos[a][0] - pos[b][0], pos[a][1] - pos[b][1]
+        pull = max(math.hypot(dx, dy), floor_d) / k
+        force[a][0] -= dx * pull
+        force[a][1] -= dy * pull
+        force[b][0] += dx * pull
+        force[b][1] += dy * pull
+    for i in pos:
+        for j in pos:
+            rx, ry = pos[i][0] - pos[j][0], pos[i][1] - pos[j][1]
+            d = math.hypot(rx, ry)
+            if i != j and d < 2 * k:
+                push = k * k / max(d, floor_d) ** 2
+                force[i][0] += rx * push
+                force[i][1] += ry * push
+    out = {}
+    for name, (fx, fy) in force.items():
+        length = math.hypot(fx, fy)
+        scale = step / length if length > step else 1.0
+        out[name] = (pos[name][0] + fx * scale, pos[name][1] + fy * scale)
+    return out
+
+
+def test_layout_round_matches_all_pairs(spark):
+    # A crowded cell (v0-v11 within 0.01 of each other, two at the same point),
+    # vertices on cell borders and a far-away isolated vertex.
+    pos = {f"v{i}": (0.30 + 0.0008 * i, 0.31 + 0.0005 * (i % 4)) for i in range(12)}
+    pos["same"] = pos["v3"]
+    pos.update({"edge_a": (0.25, 0.5), "edge_b": (0.5, 0.25), "edge_c": (0.5, 0.5), "far": (0.95, 0.05)})
+    pairs = [("v0", "v5"), ("edge_a", "v1"), ("edge_b", "edge_c"), ("far", "v11"), ("same", "v3")]
+    n = len(pos)
+    k = 1.0 / math.sqrt(n)
+    step = 0.05
+    frame = spark.createDataFrame([(name, x, y) for name, (x, y) in pos.items()], "name string, x double, y double")
+    pair_frame = spark.createDataFrame(pairs, "a string, b string")
+    got = {r["name"]: (r["x"], r["y"]) for r in lay.layout_round(frame, pair_frame, k, step).collect()}
+    want = _brute_force_round(pos, pairs, k, step)
+    assert got.keys() == want.keys()
+    for name in want:
+        assert got[name][0] == pytest.approx(want[name][0], abs=1e-12)
+        assert got[name][1] == pytest.approx(want[name][1], abs=1e-12)
+
+
 def test_approx_sketches_within_bounds(spark, sf01):
     con = duckdb.connect()
     path = Path(sf01) / "kg_triples.parquet"
