@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from textloom.llm import leaks, mixing, passages, perplexity, simhash
+from textloom.llm import chat, fertility, leaks, licences, mixing, passages, perplexity, simhash, sitestyle, suffixtree
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +35,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity and verdict of every document."""
     return perplexity.classify_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return sitestyle.extract_pages(_table(spark, data_dir, "pages"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format all turns, read them back and sum up each conversation."""
+    return chat.digest_conversations(chat.format_turns(conversations))
+
+
+def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licences.scan_licences(_table(spark, data_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a fifth of them, by a checksum of the id, is held out of the learning."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    return suffixtree.score_texts(_table(spark, data_dir, "documents"), held_out)
+
+
+def tokenizer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, vocabulary measures and verdict of every document."""
+    return fertility.quality_rules(_table(spark, data_dir, "documents"))
