@@ -33,8 +33,8 @@ LOOKUPS = Lookups(
 )
 
 TEXTS = [
-    (1, "Alice repairs clocks , She keeps her tools sharp. Recently, she opened a shop. Bob, her cousin, sells springs. He visits her often. They share the rent."),
-    (2, "John called Mary. He thanked her."),
+    (1, "Mary grows beans. The rabbits ate them, but John built her a fence. It holds. She paid him in soup."),
+    (2, "In New York it snowed. Bob slipped."),
     (3, "Heather left. Bob met Michelle and Chen. He stayed."),
     (4, "It rained. nobody came."),
     (5, "Mary paid 3.50 in New York, e.g. for tea! Was it good? Mary said so."),
@@ -50,14 +50,14 @@ def annotated(spark):
 def test_sentence_counts(spark):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
     rows = mn.split_english_sentences(docs, LOOKUPS).groupBy("doc_id").count().collect()
-    assert {r["doc_id"]: r["count"] for r in rows} == {1: 5, 2: 2, 3: 3, 4: 2, 5: 3}
+    assert {r["doc_id"]: r["count"] for r in rows} == {1: 4, 2: 2, 3: 3, 4: 2, 5: 3}
 
 
 def test_mentions(annotated):
     got = {}
     for r in mn.chunk_entities(annotated).collect():
         got.setdefault(r["doc_id"], []).append((r["name"], r["sent_id"], r["start_tok"], r["label"]))
-    assert sorted(got[1]) == [("Alice", 0, 0, "PERSON"), ("Bob", 2, 0, "PERSON")]
+    assert sorted(got[1]) == [("John", 1, 6, "PERSON"), ("Mary", 0, 0, "PERSON")]
     assert sorted(got[3]) == sorted(
         [("Heather", 0, 0, "ENTITY"), ("Bob", 1, 0, "PERSON"), ("Michelle", 1, 2, "ENTITY"), ("Chen", 1, 4, "ENTITY")]
     )
@@ -79,15 +79,12 @@ def test_tokens_split_abbreviations_and_decimals(annotated):
 
 
 EXPECTED_RESOLUTIONS = [
-    (1, 0, 4, "She", "Alice", "Alice"),
-    (1, 0, 6, "her", "Alice", "Alice"),
-    (1, 1, 2, "she", "Alice", "Alice"),
-    (1, 2, 2, "her", "Bob", "Alice"),
-    (1, 3, 0, "He", "Bob", "Bob"),
-    (1, 3, 2, "her", "Bob", "Alice"),
-    (1, 4, 0, "They", "Bob", None),
-    (2, 1, 0, "He", "John", "John"),
-    (2, 1, 2, "her", "John", "Mary"),
+    (1, 1, 3, "them", "Mary", None),
+    (1, 1, 8, "her", "John", "Mary"),
+    (1, 2, 0, "It", "John", None),
+    (1, 3, 0, "She", "John", "Mary"),
+    (1, 3, 2, "him", "John", "John"),
+    (2, 0, 3, "it", "New York", "New York"),
     (3, 2, 0, "He", "Bob", "Bob"),
     (4, 0, 0, "It", None, None),
     (5, 1, 1, "it", "Mary", "New York"),
@@ -119,8 +116,8 @@ def test_clusters(annotated):
     got = {}
     for r in rows:
         got.setdefault(r["doc_id"], []).append([m["text"] for m in r["members"]])
-    assert got[1] == [["Alice", "She", "her", "she", "her", "her"], ["Bob", "He"]]
-    assert got[2] == [["John", "He"], ["Mary", "her"]]
+    assert got[1] == [["Mary", "her", "She"], ["John", "him"]]
+    assert got[2] == [["New York", "it"]]
     assert got[3] == [["Bob", "He"]]
     assert 4 not in got
     assert got[5] == [["Mary", "Mary"], ["New York", "it"]]

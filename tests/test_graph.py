@@ -132,7 +132,8 @@ def _brute_force_round(pos, pairs, k, step):
     force = {name: [0.0, 0.0] for name in pos}
     for a, b in pairs:
         dx, dy = pos[a][0] - pos[b][0], pos[a][1] - pos[b][1]
-        pull = max(math.hypot(dx, dy), floor_d) / k
+        d = math.hypot(dx, dy)
+        pull = max(d, floor_d) ** 2 / k / d if d else 0.0
         force[a][0] -= dx * pull
         force[a][1] -= dy * pull
         force[b][0] += dx * pull
@@ -142,7 +143,7 @@ def _brute_force_round(pos, pairs, k, step):
             rx, ry = pos[i][0] - pos[j][0], pos[i][1] - pos[j][1]
             d = math.hypot(rx, ry)
             if i != j and d < 2 * k:
-                push = k * k / max(d, floor_d) ** 2
+                push = k * k / max(d, floor_d) / d if d else 0.0
                 force[i][0] += rx * push
                 force[i][1] += ry * push
     out = {}

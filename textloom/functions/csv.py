@@ -1,9 +1,8 @@
 """Column expressions that parse CSV text held in a string column.
 
 A file body is cut into records at LF or CRLF outside quotes (blank lines
-give no record), each record's fields are read with Spark's CSV parser
-(``from_csv``), and the number of fields is counted separately so that an
-empty field ('') can be told apart from a missing one (null).
+give no record) and a record into fields at commas. Only a quote at the start
+of a field opens a quoted part, which runs to the closing quote.
 """
 
 from __future__ import annotations
@@ -13,12 +12,11 @@ from pyspark.sql import functions as F
 
 from textloom.functions.text import BOM
 
-# A record: quoted runs (which may hold commas, quotes doubled as "" and line
-# breaks) or any character other than a quote or a line break.
-RECORD = r'(?:"[^"]*"|[^"\r\n])+'
-QUOTED = r'"[^"]*"'
-
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# All repeats are possessive, so long fields cost neither backtracking nor stack.
+PLAIN = r'(?:[^,\r\n]++|\r(?!\n))*+'
+FIELD = rf'(?:"[^"]*+(?:""[^"]*+)*+"?{PLAIN}|{PLAIN})'
+RECORD = rf'(?=[^\r\n]|\r(?!\n)){FIELD}(?:,{FIELD})*+'
+UNQUOTED = r'(?s)\A"([^"]*+(?:""[^"]*+)*+)"?(.*+)\z'
 
 
 def without_bom(body: Column) -> Column:
@@ -30,12 +28,12 @@ def records(body: Column) -> Column:
     return F.regexp_extract_all(without_bom(body), F.lit(RECORD), 0)
 
 
-def field_count(record: Column) -> Column:
-    """Number of fields of a record: commas outside quotes, plus one."""
-    return F.size(F.split(F.regexp_replace(record, QUOTED, ""), ",", -1))
+def fields(record: Column, names: list[str]) -> Column:
+    """Struct of the first ``len(names)`` fields as strings: '' when empty, null when missing."""
+    cut = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({FIELD})"), 1)
 
+    def value(field: Column) -> Column:
+        quoted = F.concat(F.replace(F.regexp_extract(field, UNQUOTED, 1), F.lit('""'), F.lit('"')), F.regexp_extract(field, UNQUOTED, 2))
+        return F.when(field.startswith('"'), quoted).otherwise(field)
 
-def fields(record: Column, names: list[str]) -> Column:
-    """Struct of the first ``len(names)`` fields as strings (null when missing or empty)."""
-    schema = ", ".join(f"`{n}` STRING" for n in names)
-    return F.from_csv(record, schema, CSV_OPTIONS)
+    return F.struct(*(value(F.get(cut, i)).alias(name) for i, name in enumerate(names)))

@@ -59,7 +59,7 @@ def terminated_pattern(terminators: str = DEFAULT_TERMINATORS) -> str:
 
 def strip_ws(c: Column) -> Column:
     """Remove white space (as in ``WHITESPACE``) from both ends of a string."""
-    return F.regexp_replace(c, rf"\A{WHITESPACE}+|{WHITESPACE}+\z", "")
+    return F.regexp_replace(c, rf"\A{WHITESPACE}++|(?<!{WHITESPACE}){WHITESPACE}++\z", "")
 
 
 def is_blank(c: Column) -> Column:

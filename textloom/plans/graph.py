@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.functions.text import WHITESPACE
+from textloom.functions.text import WHITESPACE, strip_ws
 from textloom.operators import graph as g
 from textloom.operators.ranking import running_aggregate
 from textloom.sources.lookups import label_map, load_lookups
@@ -108,8 +108,7 @@ def self_loops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_name(c):
     """Trim white space, collapse inner runs to one space, lower-case."""
-    trimmed = F.regexp_replace(c, rf"\A{WHITESPACE}+|{WHITESPACE}+\z", "")
-    return F.lower(F.regexp_replace(trimmed, f"{WHITESPACE}+", " "))
+    return F.lower(F.regexp_replace(strip_ws(c), f"{WHITESPACE}+", " "))
 
 
 def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,8 @@ def upsert_documents(spark: SparkSession, new_deliveries: DataFrame, table_dir:
 def merge_batches(spark: SparkSession, triples_df: DataFrame, graph_dir: str, max_batches: int | None = None) -> dict:
     """Merge every batch not yet applied into the stored graph, in batch_id order.
 
-    Pending batches are those whose batch_id is not in the ``applied`` log
-    (so a late batch is still picked up). With ``max_batches`` only that many
+    Pending batches are those that the ``applied`` log does not have with as
+    many lines (so a late batch, and late lines of a known one, are picked up). With ``max_batches`` only that many
     of the smallest pending batch ids are merged in this step. Rejected rows
     (null relation) are written per batch; the applied ids are recorded
     after the new snapshots are written, so a stopped step is redone
@@ -71,12 +71,13 @@ def merge_batches(spark: SparkSession, triples_df: DataFrame, graph_dir: str, ma
     vertices = SnapshotTable(spark, f"{graph_dir}/vertices")
     edges = SnapshotTable(spark, f"{graph_dir}/edges")
     applied_path = f"{graph_dir}/applied"
-    pending_ids = triples_df.select("batch_id").distinct()
+    pending_ids = triples_df.groupBy("batch_id").agg(F.countDistinct("line_no").alias("n_lines"))
     try:
-        done = spark.read.parquet(applied_path).select("batch_id")
-        pending_ids = pending_ids.join(done, "batch_id", "left_anti")
-    except AnalysisException:
-        pass
+        done = spark.read.parquet(applied_path).groupBy("batch_id").agg(F.max("n_lines").alias("n_applied"))
+        pending_ids = pending_ids.join(done, "batch_id", "left").where("n_applied is null or n_lines > n_applied").drop("n_applied")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
     if max_batches is not None:
         cutoff = pending_ids.orderBy("batch_id").limit(max_batches).agg(F.max("batch_id")).first()[0]
         if cutoff is None:

@@ -100,10 +100,11 @@ def stream_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     lk = load_lookups(spark, data_dir)
 
     def mentions_of(docs: DataFrame) -> DataFrame:
-        return mn.chunk_entities(mn.annotate(docs, lk)).select("doc_id", "name", "label")
+        english = docs.filter(tx.normalize_lang(F.col("lang")) == "en")
+        return mn.chunk_entities(mn.annotate(english, lk)).select("doc_id", "name", "label")
 
     out_dir = new_run_dir(spark, "stream_mentions")
-    stream = stream_table(spark, data_dir, "corpus_docs").filter(tx.normalize_lang(F.col("lang")) == "en")
+    stream = stream_table(spark, data_dir, "corpus_docs")
     doc_stream.start(spark, stream, out_dir, mentions_of, f"{out_dir}/_checkpoint").awaitTermination()
     return mention_counts(doc_stream.current_rows(spark, out_dir)).select(
         "name_key", "label", "n_mentions", "n_docs", "n_spellings"

@@ -4,8 +4,8 @@ Two entry points for each format:
 
 - ``*_from_bodies`` parses a table of files held as rows (file_id, path,
   body), one task per file body;
-- ``read_*_files`` reads CSV files from a folder with Spark's CSV reader and
-  a declared schema.
+- ``read_triple_files`` parses the files of a folder in the same way, and
+  ``read_edge_files`` reads them with Spark's CSV reader.
 
 Triple files are positional (source, target, relation); a header line is
 not skipped and is loaded as a triple. Rows with fewer than three fields
@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from textloom.functions import csv as csvf
 from textloom.functions.arrays import posexplode_rows
+from textloom.sources.text_files import read_text
 
 TRIPLE_FIELDS = ["source", "target", "edge"]
 EDGE_LIST_FIELDS = ["source", "target", "edge", "weight", "since"]
@@ -27,8 +28,6 @@ EDGE_LIST_FIELDS = ["source", "target", "edge", "weight", "since"]
 TRIPLES_PREFIX = "drop/triples/"
 EDGE_LISTS_PREFIX = "drop/edgelists/"
 
-TRIPLE_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in TRIPLE_FIELDS])
-
 
 def _records(files: DataFrame) -> DataFrame:
     return posexplode_rows(files, ["file_id"], csvf.records(F.col("body")), "pos", "record")
@@ -41,17 +40,9 @@ def triples_from_bodies(files: DataFrame, prefix: str = TRIPLES_PREFIX) -> DataF
     and its missing fields are null.
     """
     recs = _records(files.filter(F.col("path").startswith(prefix)))
-    parsed = recs.select(
-        "file_id",
-        (F.col("pos") + 1).cast("int").alias("record_no"),
-        csvf.field_count(F.col("record")).alias("n_fields"),
-        csvf.fields(F.col("record"), TRIPLE_FIELDS).alias("f"),
+    return recs.select("file_id", (F.col("pos") + 1).cast("int").alias("record_no"), csvf.fields(F.col("record"), TRIPLE_FIELDS).alias("f")).select(
+        "file_id", "record_no", "f.*", F.col("f.edge").isNull().alias("rejected")
     )
-    out = [
-        F.when(F.col("n_fields") > i, F.coalesce(F.col(f"f.{name}"), F.lit(""))).alias(name)
-        for i, name in enumerate(TRIPLE_FIELDS)
-    ]
-    return parsed.select("file_id", "record_no", *out, (F.col("n_fields") < len(TRIPLE_FIELDS)).alias("rejected"))
 
 
 def edge_lists_from_bodies(files: DataFrame, prefix: str = EDGE_LISTS_PREFIX) -> DataFrame:
@@ -67,36 +58,24 @@ def edge_lists_from_bodies(files: DataFrame, prefix: str = EDGE_LISTS_PREFIX) ->
     return parsed.select(
         "file_id",
         "record_no",
-        "f.source",
-        "f.target",
-        "f.edge",
+        *(F.nullif(F.col(f"f.{name}"), F.lit("")).alias(name) for name in ("source", "target", "edge")),
         F.col("f.weight").try_cast("double").alias("weight"),
-        "f.since",
+        F.nullif(F.col("f.since"), F.lit("")).alias("since"),
     )
 
 
-def read_triple_files(spark: SparkSession, path: str, header: bool = False, multiline: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Read triple CSV files from ``path``: (triples, rejects).
+def read_triple_files(spark: SparkSession, path: str, header: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Read triple CSV files from ``path``: (triples, rejects), each with file, source, target, edge.
 
-    Fields are read by position with a declared three-string schema; quoted
-    fields may hold commas, doubled quotes and line breaks (``multiline``
-    makes each file one split). Null ends become ''; rows without a
-    relation are rejects. Columns: file, source, target, edge.
+    Fields are read by position. An empty field is ''; rows with fewer than three fields
+    are rejects. With ``header`` the first record of each file is left out.
     """
-    raw = (
-        spark.read.schema(TRIPLE_SCHEMA)
-        .option("header", header)
-        .option("multiLine", multiline)
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .withColumn("file", F.col("_metadata.file_path"))
-    )
-    accepted = raw.filter(F.col("edge").isNotNull()).select(
-        "file", F.coalesce("source", F.lit("")).alias("source"), F.coalesce("target", F.lit("")).alias("target"), "edge"
-    )
-    rejects = raw.filter(F.col("edge").isNull()).select("file", "source", "target", "edge")
-    return accepted, rejects
+    files = read_text(spark, path).select(F.col("path").alias("file_id"), F.col("text").alias("body"), "path")
+    rows = triples_from_bodies(files, "")
+    if header:
+        rows = rows.filter(F.col("record_no") > 1)
+    named = rows.select(F.col("file_id").alias("file"), "source", "target", "edge", "rejected")
+    return named.filter(~F.col("rejected")).drop("rejected"), named.filter("rejected").drop("rejected")
 
 
 def read_edge_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -28,7 +28,9 @@ class SnapshotTable:
     def commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self._log_path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_version(self) -> int | None:

@@ -39,7 +39,7 @@ def _version_key(state: DataFrame) -> DataFrame:
 
 def _current_valid(state: DataFrame) -> DataFrame:
     return state.filter(F.col("body").isNotNull() & tx.valid_utf8(F.col("body"))).select(
-        "doc_id", "fetched_at", F.md5("body").alias("body_md5"), tx.decode_utf8(F.col("body")).alias("text")
+        "doc_id", "fetched_at", F.md5("body").alias("body_md5"), tx.decode_utf8(F.col("body")).alias("text"), "lang"
     )
 
 
@@ -57,7 +57,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, out_dir: s
     changed = _current_valid(new)
     if old is not None:
         changed = changed.join(_version_key(old), ["doc_id", "fetched_at", "body_md5"], "left_anti")
-    derived = derive(changed.select("doc_id", "text")).join(
+    derived = derive(changed.select("doc_id", "text", "lang")).join(
         changed.select("doc_id", "fetched_at", "body_md5"), "doc_id"
     )
     derived.write.mode("overwrite").parquet(f"{out_dir}/sink/epoch={epoch_id}")
