@@ -3,11 +3,15 @@
 The index lists at which position of which notice each word stands. A
 document's rarest licence words are looked up, and a notice is a candidate where
 several of them stand at the same distance from their places in it. Its key
-phrase must then be there word for word.
+phrase must also be there word for word; that is checked while the text is at
+hand, so that no texts are stored or shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,14 +49,27 @@ LOOKED_UP = 8
 AGREEING = 2
 
 
-def _same(words: Column, start: Column, wanted: list[str]) -> Column:
-    """Whether ``wanted`` stands in ``words`` from ``start`` on."""
-    found = [F.get(words, start + i) == w for i, w in enumerate(wanted)]
-    return F.coalesce(F.forall(F.array(*found), lambda x: F.coalesce(x, F.lit(False))), F.lit(False))
+def _standing(phrase: list[str]) -> Column:
+    """Where ``phrase`` stands in ``words``, found from the places of its first indexed word."""
+    anchor = next(i for i, w in enumerate(phrase) if w not in COMMON)
+    order = sorted(range(len(phrase)), key=lambda i: i != anchor)
+
+    def here(place: Column) -> Column:
+        return F.coalesce(reduce(and_, (F.get("words", place + (i - anchor)) == phrase[i] for i in order)), F.lit(False))
+
+    return F.transform(F.filter("places", here), lambda place: place - anchor)
+
 
+def _key_places(notice: int, text: list[str], key: list[str]) -> Column:
+    """(notice, start, share) where the notice's key phrase stands; share is that of all its words in their places."""
+    offset = next(i for i in range(len(text)) if text[i : i + len(key)] == key)
 
-def _phrase_places(phrase: list[str]) -> Column:
-    return F.filter("places", lambda i: _same(F.col("words"), i, phrase))
+    def matched(place: Column) -> Column:
+        start = place - offset
+        share = sum(F.coalesce((F.get("words", start + i) == w).cast("int"), F.lit(0)) for i, w in enumerate(text)) / len(text)
+        return F.struct(F.lit(notice).alias("notice"), start.alias("start"), share.alias("share"))
+
+    return F.transform(_standing(key), matched)
 
 
 def scan_licences(documents: DataFrame) -> DataFrame:
@@ -75,30 +92,27 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     scanned = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
     places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(indexed), i)), lambda i: i.isNotNull())
     scanned = scanned.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"), "words")
-    scanned = scanned.withColumn("words", F.when(F.size("places") > 0, F.col("words")))
-    phrases = [_phrase_places(p.split()) for p in PHRASES]
+    phrases = [_standing(p.split()).alias(f"p{i}") for i, p in enumerate(PHRASES)]
+    keys = F.concat(*(_key_places(i, text, key) for i, _, text, key in notices))
+    hits = F.transform("places", lambda i: F.struct(i.alias("place"), F.get("words", i).alias("word")))
+    scanned = scanned.select("row", "doc_id", "n_words", *phrases, keys.alias("keys"), hits.alias("hits"))
     named = F.array_compact(F.array(*(F.when(F.size(f"p{i}") > 0, F.lit(label)) for i, label in enumerate(PHRASES.values()))))
-    scanned = scanned.select("*", *(p.alias(f"p{i}") for i, p in enumerate(phrases)))
-    scanned = keep(scanned.select("row", "doc_id", "n_words", "places", "words", F.concat(*(f"p{i}" for i in range(len(phrases)))).alias("base"), named.alias("base_found")), "licences")
+    base = F.concat(*(f"p{i}" for i in range(len(phrases))))
+    scanned = keep(scanned.select("row", "doc_id", "n_words", base.alias("base"), named.alias("base_found"), "keys", "hits"), "licences")
 
-    hits = scanned.select("row", "words", F.explode("places").alias("place")).select("row", "place", F.get("words", "place").alias("word"))
-    rarity = hits.groupBy("word").agg((-F.countDistinct("row")).alias("rarity"))
+    # only a document with a key phrase can have a notice; how rare a word is comes from all of them
+    rarity = scanned.select("row", F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").agg((-F.count("*")).alias("rarity"))
+    hits = scanned.where(F.size("keys") > 0).select("row", F.inline("hits"))
     rarest = Window.partitionBy("row").orderBy(F.desc("rarity"))
     looked_up = hits.join(F.broadcast(rarity), "word").withColumn("rank", F.rank().over(rarest)).where(F.col("rank") <= LOOKED_UP)
     index = spark.createDataFrame(postings, "word string, notice int, at int")
     candidates = looked_up.join(F.broadcast(index), "word").groupBy("row", "notice", (F.col("place") - F.col("at")).alias("start")).count().where(F.col("count") >= AGREEING)
 
-    def share(words_of: list[str]) -> Column:
-        return sum(F.coalesce((F.get("words", F.col("start") + i) == w).cast("int"), F.lit(0)) for i, w in enumerate(words_of)) / len(words_of)
-
-    def offset(words_of: list[str], key: list[str]) -> int:
-        return next(i for i in range(len(words_of)) if words_of[i : i + len(key)] == key)
-
-    checks = F.coalesce(*(F.when((F.col("notice") == i) & _same(F.col("words"), F.col("start") + offset(text, key), key), F.struct(share(text).alias("share"), F.lit(label).alias("label"))) for i, label, text, key in notices))
-    verified = candidates.join(scanned.select("row", "words"), "row").select("row", checks.alias("c")).where("c is not null")
-    found = verified.groupBy("row").agg(F.collect_set("c.label").alias("more"), F.max("c.share").alias("score"))
+    names = F.array(*(F.lit(label) for label, _, _ in NOTICES))
+    verified = candidates.join(scanned.select("row", F.inline("keys")), ["row", "notice", "start"])
+    found = verified.groupBy("row").agg(F.collect_set(F.get(names, "notice")).alias("more"), F.max("share").alias("score"))
     labels = F.array_union("base_found", F.coalesce("more", F.array().cast("array<string>")))
-    return scanned.drop("words", "places").join(found, "row", "left").select(
+    return scanned.drop("keys", "hits").join(found, "row", "left").select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base").cast("long").alias("first_word"), F.array_max("base").cast("long").alias("last_word"),
         F.array_join(F.sort_array(F.array_distinct("base_found")), ",").alias("base_labels"), F.array_join(F.sort_array(labels), ",").alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"),
     )
