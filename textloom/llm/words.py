@@ -30,7 +30,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
-    """One hash for each run of ``size`` neighbouring values, equal for equal runs.
+    """One hash for each run of ``size`` neighbouring hashes, equal for equal runs.
+
+    The values must themselves be well mixed, as hashes of words are.
 
     Runs of 1, 2, 4, ... values are hashed from their halves, and the run
     asked for from those of its binary digits, so the work per value grows
