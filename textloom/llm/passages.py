@@ -69,9 +69,10 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     edge of the partition, whose other neighbour is not seen here. A suffix
     with an anchor of its own is dropped.
     """
-    table = pa.Table.from_batches(batches)
-    if not len(table):
+    received = list(batches)
+    if not sum(map(len, received)):
         return
+    table = pa.Table.from_batches(received)
     anchor, around, ids, position, end = (table[c].to_numpy() for c in table.column_names)
     new_anchor = np.concatenate(([True], anchor[1:] != anchor[:-1]))
     new_run = new_anchor | np.concatenate(([True], around[1:] != around[:-1]))

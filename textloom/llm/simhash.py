@@ -135,9 +135,10 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     whole = turned.join(large, ["turn", "node"], "left_anti").select("id", "turn", "print", "node", F.lit(-1).cast("long").alias("low"), F.lit(-1).cast("long").alias("high"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not len(table):
+        received = list(batches)
+        if not sum(map(len, received)):
             return
+        table = pa.Table.from_batches(received)
         ids, turn, prints, node, low, high = (table[c].to_numpy() for c in ("id", "turn", "print", "node", "low", "high"))
         prints = prints.view(np.uint64)
         order = np.lexsort((prints, high, low, node, turn))
