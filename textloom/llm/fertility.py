@@ -139,7 +139,9 @@ def quality_rules(documents: DataFrame, vocabulary_dir: str | None = None, width
     names = [m.split()[0] for m in MEASURES.split(", ")]
     quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_usual") for m in names]
     usual = rows.where(F.col("n_words") >= MIN_WORDS)
+    # written first, so that its size is known and a usual one is broadcast instead of dealing documents out by language
     own = usual.groupBy("lang").agg(*quartiles, F.count("*").alias("n")).where((F.col("n") >= MIN_DOCUMENTS) & F.col("lang").isNotNull()).drop("n")
+    own = keep(own, "fertility")
     common = usual.agg(*quartiles).first()
 
     def edges(name: str):
