@@ -111,14 +111,15 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
 # ----------------------------------------------------------- property graph
 
 
-def clean_triples(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_triples(triples: DataFrame, strip_bom: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split triple rows into accepted and rejected (null relation).
 
-    Accepted rows have null ends turned into '' and a leading BOM removed
+    Accepted rows have null ends turned into '' and, with ``strip_bom``, a leading BOM removed
     from the source. Header lines are kept as triples.
     """
+    source = F.coalesce(F.col("source"), F.lit(""))
     accepted = triples.filter(F.col("edge").isNotNull()).withColumn(
-        "source", F.regexp_replace(F.coalesce(F.col("source"), F.lit("")), "\\A" + BOM, "")
+        "source", F.regexp_replace(source, "\\A" + BOM, "") if strip_bom else source
     ).withColumn("target", F.coalesce(F.col("target"), F.lit("")))
     rejected = triples.filter(F.col("edge").isNull())
     return accepted, rejected
@@ -128,13 +129,13 @@ def vertex_id(label: Column, name: Column) -> Column:
     return F.concat(label, F.lit(":"), name)
 
 
-def project_triples(triples: DataFrame, keep: Sequence[str] = ("batch_id", "line_no")) -> DataFrame:
+def project_triples(triples: DataFrame, keep: Sequence[str] = ("batch_id", "line_no"), strip_bom: bool = True) -> DataFrame:
     """Per accepted triple: a source vertex, a target vertex and a typed edge.
 
     Columns: *keep, kind, id, label, name, chapter, src, type, dst (unused
     columns null). Repeated input rows repeat their outputs.
     """
-    accepted, _ = clean_triples(triples)
+    accepted, _ = clean_triples(triples, strip_bom)
     null_s = F.lit(None).cast("string")
     null_i = F.lit(None).cast("int")
     src = vertex_id(F.lit(SOURCE_LABEL), F.col("source"))
@@ -162,9 +163,9 @@ def projected_edges(projected: DataFrame) -> DataFrame:
     return projected.filter(F.col("kind") == "edge").select("src", "type", "dst")
 
 
-def property_graph(triples: DataFrame) -> tuple[DataFrame, DataFrame]:
+def property_graph(triples: DataFrame, strip_bom: bool = True) -> tuple[DataFrame, DataFrame]:
     """Distinct vertices (id, label, name, chapter) and edges (src, type, dst)."""
-    projected = project_triples(triples, keep=())
+    projected = project_triples(triples, (), strip_bom)
     return projected_vertices(projected).distinct(), projected_edges(projected).distinct()
 
 
@@ -220,11 +221,10 @@ def batch_spans(projected: DataFrame) -> tuple[DataFrame, DataFrame]:
     return v, e
 
 
-def merge_spans(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge two span tables on ``keys``: least first_batch, greatest last_batch.
+def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge spans on ``keys``: least first_batch, greatest last_batch.
 
     The merge is associative, commutative and idempotent, so batches can be
     applied in any grouping, and applying one twice changes nothing.
     """
-    both = existing.unionByName(incoming)
-    return both.groupBy(*keys).agg(F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch"))
+    return spans.groupBy(*keys).agg(F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch"))

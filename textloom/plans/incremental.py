@@ -1,41 +1,36 @@
 """Incremental jobs: the current-documents table and the property graph with batch spans.
 
-Both merges are order-free: a document keeps its latest delivery (by
-fetched_at, then body bytes) and a graph element keeps its least and
-greatest batch_id. Applying deliveries or batches in any grouping, or
-twice, gives the same table; the snapshot commit log (see
-``textloom.sources.snapshots``) additionally skips a run that was already
-committed, so delivery counts are not doubled by a rerun.
+Each run adds what its own rows give (see ``textloom.sources.runlog``), and
+readers merge the runs. Both merges are order-free: a document keeps its
+latest delivery (by fetched_at, then body bytes) and a graph element keeps its
+least and greatest batch_id. So deliveries and batches may come in any
+grouping; a run that is already in the log is skipped, and delivery counts
+are not doubled by a rerun.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textloom.operators import graph as g
 from textloom.plans.jobs import TRIPLE_SCHEMA, current_documents_view, require_schema
 from textloom.sources.corpus import latest_deliveries
-from textloom.sources.snapshots import SnapshotTable
+from textloom.sources.runlog import RunLog
 
 STATE_COLUMNS = ("path", "lang")
 
 
-def merge_deliveries(state: DataFrame | None, new_deliveries: DataFrame) -> DataFrame:
-    """Merge raw deliveries into a document state table.
+def merge_deliveries(latest: DataFrame) -> DataFrame:
+    """Merge the latest deliveries that several runs found for their documents.
 
-    State columns: doc_id, fetched_at, body, path, lang, n_deliveries. The
+    Columns: doc_id, fetched_at, body, path, lang, n_deliveries. The
     latest delivery is kept even when it is broken, so an older valid
     delivery arriving later cannot bring back a superseded version.
     """
-    incoming = latest_deliveries(new_deliveries, STATE_COLUMNS)
-    if state is None:
-        return incoming
-    both = state.select(*incoming.columns).unionByName(incoming)
     row = F.struct("fetched_at", "body", *STATE_COLUMNS)
     return (
-        both.groupBy("doc_id")
+        latest.groupBy("doc_id")
         .agg(F.max_by(row, F.struct("fetched_at", "body")).alias("_d"), F.sum("n_deliveries").alias("n_deliveries"))
         .select("doc_id", "_d.*", "n_deliveries")
     )
@@ -45,78 +40,60 @@ def upsert_documents(spark: SparkSession, new_deliveries: DataFrame, table_dir:
     """Apply one run of deliveries to the document table at ``table_dir``.
 
     Returns the current documents (doc_id, fetched_at, path, lang, text,
-    n_deliveries). A run whose key is already committed changes nothing.
+    n_deliveries). A run whose key is already in the log changes nothing.
     """
-    table = SnapshotTable(spark, table_dir)
-    if not table.is_committed(run_key):
-        version = table.latest_version()
-        state = None if version is None else table.read(version)
-        nxt = 0 if version is None else version + 1
-        table.write(merge_deliveries(state, new_deliveries), nxt)
-        table.commit(run_key, nxt)
-    return current_documents_view(table.read())
+    log = RunLog(spark, table_dir)
+    if not log.has(run_key):
+        folder = log.new_folder()
+        latest_deliveries(new_deliveries, STATE_COLUMNS).write.parquet(f"{folder}/deliveries")
+        log.finish(folder, run_key)
+    return current_documents_view(merge_deliveries(log.read("deliveries")))
+
+
+def write_graph_part(triples_df: DataFrame, folder: str) -> None:
+    """Write the vertices and edges of some triples with their batch spans, and the rows without a relation."""
+    _, rejected = g.clean_triples(triples_df)
+    rejected.select("batch_id", "line_no", "source", "target", "extra").write.parquet(f"{folder}/rejects")
+    vertices, edges = g.batch_spans(g.project_triples(triples_df))
+    vertices.write.parquet(f"{folder}/vertices")
+    edges.write.parquet(f"{folder}/edges")
 
 
 def merge_batches(spark: SparkSession, triples_df: DataFrame, graph_dir: str, max_batches: int | None = None) -> dict:
     """Merge every batch not yet applied into the stored graph, in batch_id order.
 
-    Pending batches are those that the ``applied`` log does not have with as
+    Pending batches are those that no earlier step applied with as
     many lines (so a late batch, and late lines of a known one, are picked up). With ``max_batches`` only that many
-    of the smallest pending batch ids are merged in this step. Rejected rows
-    (null relation) are written per batch; the applied ids are recorded
-    after the new snapshots are written, so a stopped step is redone
-    without loss or duplicates.
+    of the smallest pending batch ids are merged in this step. A step writes
+    only what its batches hold, and a stopped step is redone without loss or
+    duplicates.
     """
     require_schema(triples_df, TRIPLE_SCHEMA, "triples")
-    vertices = SnapshotTable(spark, f"{graph_dir}/vertices")
-    edges = SnapshotTable(spark, f"{graph_dir}/edges")
-    applied_path = f"{graph_dir}/applied"
-    pending_ids = triples_df.groupBy("batch_id").agg(F.countDistinct("line_no").alias("n_lines"))
-    try:
-        done = spark.read.parquet(applied_path).groupBy("batch_id").agg(F.max("n_lines").alias("n_applied"))
-        pending_ids = pending_ids.join(done, "batch_id", "left").where("n_applied is null or n_lines > n_applied").drop("n_applied")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
+    log = RunLog(spark, graph_dir)
+    started = bool(log.runs())
+    pending = triples_df.groupBy("batch_id").agg(F.countDistinct("line_no").alias("n_lines"))
+    if started:
+        done = log.read("applied").groupBy("batch_id").agg(F.max("n_lines").alias("n_applied"))
+        pending = pending.join(done, "batch_id", "left").where("n_applied is null or n_lines > n_applied").drop("n_applied")
     if max_batches is not None:
-        cutoff = pending_ids.orderBy("batch_id").limit(max_batches).agg(F.max("batch_id")).first()[0]
-        if cutoff is None:
-            return {"applied": 0}
-        pending_ids = pending_ids.filter(F.col("batch_id") <= cutoff)
-    pending_ids = pending_ids.cache()
-    n_pending = pending_ids.count()
-    if n_pending == 0:
-        pending_ids.unpersist()
-        return {"applied": 0}
-    rows = triples_df.join(pending_ids, "batch_id", "left_semi")
-    _, rejected = g.clean_triples(rows)
-    (
-        rejected.select("batch_id", "line_no", "source", "target", "extra")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{graph_dir}/rejects")
-    )
-    new_v, new_e = g.batch_spans(g.project_triples(rows))
-    version = vertices.latest_version()
-    nxt = 0 if version is None else version + 1
-    if version is not None:
-        new_v = g.merge_spans(vertices.read(version), new_v, ["id", "label", "name", "chapter"])
-        new_e = g.merge_spans(edges.read(version), new_e, ["src", "type", "dst"])
-    vertices.write(new_v, nxt)
-    edges.write(new_e, nxt)
-    key = f"batches-{nxt}"
-    edges.commit(key, nxt)
-    vertices.commit(key, nxt)
-    # Recorded last: a step stopped before this line is redone, and redoing a
-    # merge of min/max spans changes nothing.
-    pending_ids.write.mode("append").parquet(applied_path)
-    pending_ids.unpersist()
-    return {"applied": n_pending, "version": nxt}
+        pending = pending.orderBy("batch_id").limit(max_batches)
+    folder = log.new_folder()
+    pending.write.parquet(f"{folder}/applied")
+    pending = spark.read.parquet(f"{folder}/applied")
+    n_pending = pending.count()
+    if n_pending or not started:
+        write_graph_part(triples_df.join(pending, "batch_id", "left_semi"), folder)
+        log.finish(folder)
+    return {"applied": n_pending}
 
 
 def stored_graph(spark: SparkSession, graph_dir: str) -> DataFrame:
-    """The latest committed vertices and edges with their batch spans, as graph rows."""
-    return g.property_graph_rows(
-        SnapshotTable(spark, f"{graph_dir}/vertices").read(), SnapshotTable(spark, f"{graph_dir}/edges").read()
-    )
+    """All merged vertices and edges with their batch spans, as graph rows."""
+    log = RunLog(spark, graph_dir)
+    vertices = g.merge_spans(log.read("vertices"), ["id", "label", "name", "chapter"])
+    return g.property_graph_rows(vertices, g.merge_spans(log.read("edges"), ["src", "type", "dst"]))
+
+
+def stored_rejects(spark: SparkSession, graph_dir: str) -> DataFrame:
+    """The different rows that were left out of the graph for want of a relation."""
+    return RunLog(spark, graph_dir).read("rejects").distinct()

@@ -22,9 +22,11 @@ from textloom.plans import english
 from textloom.plans.corpus import current_corpus
 from textloom.sources import sinks
 from textloom.sources.corpus import current_documents, latest_deliveries, quarantined_deliveries
-from textloom.sources.csv_files import edge_lists_from_bodies, triples_from_bodies
+from textloom.sources.csv_files import edge_lists_from_bodies, read_edge_files, read_triple_files, triples_from_bodies
 from textloom.sources.lookups import load_lookups
+from textloom.sources.runlog import RunLog
 from textloom.sources.tables import deliveries, triple_files, triples
+from textloom.sources.text_files import read_text, rejected_files
 
 DELIVERY_SCHEMA = {
     "doc_id": T.LongType(),
@@ -63,27 +65,36 @@ def require_schema(df: DataFrame, expected: dict, what: str) -> None:
 # ------------------------------------------------------------ segmentation
 
 
-def sentence_files_job(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[dict, DataFrame]:
-    """Deliveries to CR-ended sentence files.
-
-    Writes ``quarantine`` (null or invalid bodies with reason), ``table``
-    (doc_id, sent_id, sentence) and ``sentences`` (text files, one sentence
-    per record ended by CR, in doc_id and sent_id order).
-    """
-    raw = deliveries(spark, data_dir)
-    require_schema(raw, DELIVERY_SCHEMA, "corpus_docs")
-    sinks.write_parquet(quarantined_deliveries(raw), f"{out_dir}/quarantine", raw)
-    docs = current_documents(raw, keep=())
-    sentences = posexplode_rows(docs, ["doc_id"], tx.sentences(F.col("text")), "sent_id", "sentence").withColumn(
+def _write_sentence_files(spark: SparkSession, texts: DataFrame, key: str, quarantined: DataFrame, out_dir: str, source: DataFrame) -> tuple[dict, DataFrame]:
+    """Write ``quarantine``, ``table`` (key, sent_id, sentence) and ``sentences``
+    (text files, one sentence per record ended by CR, in order of key and sent_id)."""
+    sinks.write_parquet(quarantined, f"{out_dir}/quarantine", source)
+    sentences = posexplode_rows(texts, [key], tx.sentences(F.col("text")), "sent_id", "sentence").withColumn(
         "sent_id", F.col("sent_id").cast("int")
     )
-    sinks.write_parquet(sentences, f"{out_dir}/table", raw)
+    sinks.write_parquet(sentences, f"{out_dir}/table", source)
     table = spark.read.parquet(f"{out_dir}/table")
-    sinks.write_sentences(table, f"{out_dir}/sentences", "\r", raw)
+    sinks.write_sentences(table, f"{out_dir}/sentences", "\r", source, order=(key, "sent_id"))
     report = {"sentences_written": table.count(), "quarantined": spark.read.parquet(f"{out_dir}/quarantine").count()}
     return report, table
 
 
+def text_folder_job(spark: SparkSession, folder: str, out_dir: str) -> tuple[dict, DataFrame]:
+    """A folder of text files to CR-ended sentence files, in order of the files' paths.
+
+    Files may have any name; those that are not UTF-8 are listed in ``quarantine``.
+    """
+    files = read_text(spark, folder)
+    return _write_sentence_files(spark, files.filter("valid"), "path", rejected_files(files), out_dir, files)
+
+
+def sentence_files_job(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[dict, DataFrame]:
+    """Deliveries to CR-ended sentence files; null and invalid bodies go to ``quarantine`` with the reason."""
+    raw = deliveries(spark, data_dir)
+    require_schema(raw, DELIVERY_SCHEMA, "corpus_docs")
+    return _write_sentence_files(spark, current_documents(raw, keep=()), "doc_id", quarantined_deliveries(raw), out_dir, raw)
+
+
 def delivery_audit(raw: DataFrame) -> DataFrame:
     """Classify every distinct delivery: current, superseded, blank, null_body or invalid_utf8.
 
@@ -170,29 +181,31 @@ def cluster_table_job(spark: SparkSession, data_dir: str, out_dir: str) -> tuple
 # ----------------------------------------------------------------- graphs
 
 
-def write_property_graph(spark: SparkSession, vertices: DataFrame, edges: DataFrame, graph_dir: str, *inputs: DataFrame) -> DataFrame:
-    """Replace the stored vertex and edge tables; returns both as graph rows."""
-    sinks.write_parquet(vertices, f"{graph_dir}/vertices", *inputs)
-    sinks.write_parquet(edges, f"{graph_dir}/edges", *inputs)
-    return g.property_graph_rows(spark.read.parquet(f"{graph_dir}/vertices"), spark.read.parquet(f"{graph_dir}/edges"))
-
-
-def replace_graph(spark: SparkSession, triples: DataFrame, graph_dir: str) -> tuple[dict, DataFrame]:
+def replace_graph(spark: SparkSession, triples: DataFrame, graph_dir: str, rejects: DataFrame | None = None, strip_bom: bool = True) -> tuple[dict, DataFrame]:
     """Full refresh: replace the stored property graph with one built from ``triples``.
 
-    ``triples`` has source, target and edge columns (batch_id, line_no and
-    extra are kept in ``rejects`` when present). Nothing is replaced if the
-    destination is among the inputs; rows with no relation go to
-    ``rejects`` instead of failing the load.
+    ``triples`` has source, target and edge columns. Rows with no relation, or
+    the given ``rejects``, are kept beside the graph instead of failing the
+    load. All tables are written to a new folder and take the place of the old
+    graph together, so a run that stops leaves that graph as it was.
     """
-    for name in ("vertices", "edges", "rejects"):
-        sinks.check_not_reading(f"{graph_dir}/{name}", triples)
-    _, rejected = g.clean_triples(triples)
-    kept = [c for c in ("batch_id", "line_no", "source", "target", "extra") if c in triples.columns]
-    sinks.write_parquet(rejected.select(*kept), f"{graph_dir}/rejects", triples)
-    vertices, edges = g.property_graph(triples)
-    rows = write_property_graph(spark, vertices, edges, graph_dir, triples)
-    return {"rejected": spark.read.parquet(f"{graph_dir}/rejects").count()}, rows
+    if rejects is None:
+        rejects = g.clean_triples(triples)[1]
+        rejects = rejects.select(*(c for c in ("batch_id", "line_no", "source", "target", "extra") if c in triples.columns))
+    log = RunLog(spark, graph_dir)
+    folder = log.new_folder()
+    rejects.write.parquet(f"{folder}/rejects")
+    vertices, edges = g.property_graph(triples, strip_bom)
+    vertices.write.parquet(f"{folder}/vertices")
+    edges.write.parquet(f"{folder}/edges")
+    log.finish(folder)
+    return {"rejected": log.read_last("rejects").count()}, refreshed_graph(spark, graph_dir)
+
+
+def refreshed_graph(spark: SparkSession, graph_dir: str) -> DataFrame:
+    """The graph that the last full refresh stored, as graph rows."""
+    log = RunLog(spark, graph_dir)
+    return g.property_graph_rows(log.read_last("vertices"), log.read_last("edges"))
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str, graph_dir: str) -> tuple[dict, DataFrame]:
@@ -207,15 +220,15 @@ def full_refresh_job(spark: SparkSession, data_dir: str, graph_dir: str) -> tupl
 
 def csv_refresh_job(spark: SparkSession, data_dir: str, graph_dir: str) -> tuple[dict, DataFrame]:
     """Parse raw triple CSV files, then replace the stored graph with their triples."""
-    files = triple_files(spark, data_dir)
-    records = triples_from_bodies(files)
-    for name in ("vertices", "edges", "rejects"):
-        sinks.check_not_reading(f"{graph_dir}/{name}", files)
-    sinks.write_parquet(records.filter(F.col("rejected")).select("file_id", "record_no", "source", "target"), f"{graph_dir}/rejects", files)
-    accepted = records.filter(~F.col("rejected")).select("source", "target", "edge")
-    vertices, edges = g.property_graph(accepted)
-    rows = write_property_graph(spark, vertices, edges, graph_dir, files)
-    return {"rejected": spark.read.parquet(f"{graph_dir}/rejects").count()}, rows
+    records = triples_from_bodies(triple_files(spark, data_dir))
+    rejects = records.filter("rejected").select("file_id", "record_no", "source", "target")
+    return replace_graph(spark, records.filter(~F.col("rejected")), graph_dir, rejects, strip_bom=False)
+
+
+def triple_folder_job(spark: SparkSession, folder: str, graph_dir: str, header: bool = False) -> tuple[dict, DataFrame]:
+    """Replace the stored graph with the triples of a folder's CSV files."""
+    records, rejects = read_triple_files(spark, folder, header)
+    return replace_graph(spark, records, graph_dir, rejects, strip_bom=False)
 
 
 # ------------------------------------------------------------------ layout
@@ -236,22 +249,18 @@ def triple_layout_job(spark: SparkSession, data_dir: str, run_dir: str) -> DataF
     return layout_job(spark, g.multigraph_edges(triples(spark, data_dir)), run_dir)
 
 
-def edge_list_layout_job(spark: SparkSession, data_dir: str, run_dir: str) -> tuple[dict, DataFrame]:
-    """Edge-list files to a multigraph with attributes, a preview and a layout.
+def _edge_rows_layout(spark: SparkSession, rows: DataFrame, order: list[str], run_dir: str, rounds: int = lay.DEFAULT_ROUNDS) -> tuple[dict, DataFrame]:
+    """Lay out the multigraph of edge rows (source, target, edge and attributes).
 
-    Rows with a null end are reported and skipped. Returns name, x, y,
-    out_degree, in_degree.
+    Rows with a null end are reported and skipped. Returns a report with the
+    first five edges by ``order``, and name, x, y, out_degree, in_degree.
     """
-    rows = edge_lists_from_bodies(triple_files(spark, data_dir))
-    skipped = rows.filter(F.col("source").isNull() | F.col("target").isNull())
-    sinks.write_parquet(skipped, f"{run_dir}/skipped")
-    edges = rows.filter(F.col("source").isNotNull() & F.col("target").isNotNull()).select(
-        F.col("source").alias("src"), F.col("target").alias("dst"), "edge", "weight", "since", "file_id", "record_no"
-    )
-    sinks.write_parquet(edges, f"{run_dir}/edges")
+    complete = F.col("source").isNotNull() & F.col("target").isNotNull()
+    sinks.write_parquet(rows.filter(~complete), f"{run_dir}/skipped")
+    sinks.write_parquet(rows.filter(complete).withColumnsRenamed({"source": "src", "target": "dst"}), f"{run_dir}/edges")
     edges = spark.read.parquet(f"{run_dir}/edges")
-    preview = [r.asDict() for r in g.preview_edges(edges, ["file_id", "record_no"], 5).collect()]
-    positions = layout_job(spark, edges, run_dir)
+    preview = [r.asDict() for r in g.preview_edges(edges, order, 5).collect()]
+    positions = layout_job(spark, edges, run_dir, rounds)
     degrees = g.vertex_degrees(edges).select("name", "out_degree", "in_degree")
     out = positions.join(degrees, "name", "left").select(
         "name", "x", "y",
@@ -262,6 +271,17 @@ def edge_list_layout_job(spark: SparkSession, data_dir: str, run_dir: str) -> tu
     return report, out
 
 
+def edge_list_layout_job(spark: SparkSession, data_dir: str, run_dir: str) -> tuple[dict, DataFrame]:
+    """Edge-list files held as rows to a layout with degrees."""
+    rows = edge_lists_from_bodies(triple_files(spark, data_dir))
+    return _edge_rows_layout(spark, rows, ["file_id", "record_no"], run_dir)
+
+
+def edge_folder_layout_job(spark: SparkSession, folder: str, run_dir: str, rounds: int = lay.DEFAULT_ROUNDS) -> tuple[dict, DataFrame]:
+    """A folder of edge-list CSV files with headers (source, target, edge, any attributes) to a layout with degrees."""
+    return _edge_rows_layout(spark, read_edge_files(spark, folder), ["src", "dst"], run_dir, rounds)
+
+
 def current_documents_view(state: DataFrame) -> DataFrame:
     """The contract view of a document state table: valid current documents only."""
     return state.filter(F.col("body").isNotNull() & tx.valid_utf8(F.col("body"))).select(

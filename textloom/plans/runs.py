@@ -3,6 +3,8 @@ session's shared folder and returns its main table read back."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from textloom.operators import mentions as mn
 from textloom.plans import incremental, jobs
 from textloom.plans.english import mention_counts
 from textloom.session import new_run_dir
-from textloom.sources.lookups import load_lookups
+from textloom.sources.lookups import Lookups, load_lookups
 from textloom.sources.tables import deliveries, stream_table, triples
 from textloom.streaming import documents as doc_stream
 from textloom.streaming import graph as graph_stream
@@ -78,11 +80,12 @@ def edge_list_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _sentence_rows(docs: DataFrame) -> DataFrame:
+def stream_sentences(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Sentences of streamed documents: doc_id, *keep, sent_id, sentence."""
     from textloom.functions import text as tx
     from textloom.functions.arrays import posexplode_rows
 
-    return posexplode_rows(docs, ["doc_id"], tx.sentences(F.col("text")), "sent_id", "sentence").withColumn(
+    return posexplode_rows(docs, ["doc_id", *keep], tx.sentences(F.col("text")), "sent_id", "sentence").withColumn(
         "sent_id", F.col("sent_id").cast("int")
     )
 
@@ -90,22 +93,25 @@ def _sentence_rows(docs: DataFrame) -> DataFrame:
 def stream_sentence_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "stream_sentences")
     stream = stream_table(spark, data_dir, "corpus_docs")
-    doc_stream.start(spark, stream, out_dir, _sentence_rows, f"{out_dir}/_checkpoint").awaitTermination()
+    doc_stream.start(spark, stream, out_dir, stream_sentences, f"{out_dir}/_checkpoint").awaitTermination()
     return doc_stream.current_rows(spark, out_dir).select("doc_id", "sent_id", "sentence")
 
 
-def stream_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_mentions(lk: Lookups) -> doc_stream.Derive:
+    """Mentions of streamed documents that are English: doc_id, the kept columns, name, label."""
     from textloom.functions import text as tx
 
-    lk = load_lookups(spark, data_dir)
-
-    def mentions_of(docs: DataFrame) -> DataFrame:
+    def mentions_of(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
         english = docs.filter(tx.normalize_lang(F.col("lang")) == "en")
-        return mn.chunk_entities(mn.annotate(english, lk)).select("doc_id", "name", "label")
+        return mn.chunk_entities(mn.annotate(english, lk, keep), keep).select("doc_id", *keep, "name", "label")
 
+    return mentions_of
+
+
+def stream_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_run_dir(spark, "stream_mentions")
     stream = stream_table(spark, data_dir, "corpus_docs")
-    doc_stream.start(spark, stream, out_dir, mentions_of, f"{out_dir}/_checkpoint").awaitTermination()
+    doc_stream.start(spark, stream, out_dir, stream_mentions(load_lookups(spark, data_dir)), f"{out_dir}/_checkpoint").awaitTermination()
     return mention_counts(doc_stream.current_rows(spark, out_dir)).select(
         "name_key", "label", "n_mentions", "n_docs", "n_spellings"
     )

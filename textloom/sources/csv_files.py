@@ -79,7 +79,6 @@ def read_triple_files(spark: SparkSession, path: str, header: bool = False) -> t
 
 
 def read_edge_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read edge-list CSV files with a header; types are inferred unless ``schema`` is given."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    """Read edge-list CSV files, whose headers must agree; columns are strings unless ``schema`` is given."""
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("enforceSchema", False)
+    return (reader.schema(schema) if schema is not None else reader).csv(path)

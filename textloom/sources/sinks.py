@@ -41,15 +41,15 @@ def write_parquet(df: DataFrame, path: str, *inputs: DataFrame, partition_by: tu
     writer.parquet(path)
 
 
-def write_sentences(sentences: DataFrame, path: str, line_sep: str = "\r", *inputs: DataFrame) -> None:
-    """Write sentences in (doc_id, sent_id) order, each ended by ``line_sep``.
+def write_sentences(sentences: DataFrame, path: str, line_sep: str = "\r", *inputs: DataFrame, order: tuple[str, ...] = ("doc_id", "sent_id")) -> None:
+    """Write sentences in the given order, each ended by ``line_sep``.
 
     The folder is replaced; its part files, read in name order, hold the
     sentences in order (the sort is a range partitioning, not one task).
     """
     check_not_reading(path, *inputs)
     (
-        sentences.orderBy("doc_id", "sent_id")
+        sentences.orderBy(*order)
         .select("sentence")
         .write.mode("overwrite")
         .option("lineSep", line_sep)

@@ -1,67 +1,49 @@
 """Streaming document jobs: sentences and mention counts of the current versions.
 
-Deliveries arrive as a stream in any order and split. Each micro-batch:
-
-1. merges its deliveries into the document state (latest delivery per
-   doc_id, kept as a committed snapshot; see ``textloom.plans.incremental``);
-2. finds the documents whose current version changed in this batch;
-3. writes rows derived from those versions (sentences, or mentions) to the
-   sink folder ``epoch=<id>`` tagged with the version key (fetched_at and
-   the MD5 of the body); invalid deliveries go to ``quarantine/epoch=<id>``;
-4. commits the epoch in the state's log.
-
-A replayed epoch overwrites its own folders and is skipped once
-committed, and Spark's checkpoint records the source progress, so a
-restart neither loses nor duplicates rows. The current result is the sink
-rows whose version key is the document's current one: rows of replaced
-versions are never returned (``compact`` rewrites the sink without them).
+Deliveries arrive as a stream in any order and split. Each micro-batch finds
+the latest delivery of each of its documents and adds, in one finished run
+(see ``textloom.sources.runlog``):
+
+- ``versions``: these deliveries, with the MD5 of the body;
+- ``rows``: what is derived from them (sentences, or mentions), with the
+  version key (doc_id, fetched_at and MD5);
+- ``quarantine``: deliveries that cannot be read as text.
+
+So a micro-batch reads and writes no other documents than its own. A replayed
+epoch is skipped once finished, and Spark's checkpoint records the source
+progress, so a restart neither loses nor doubles rows. The current result is
+the rows of each document's latest version over all runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from textloom.functions import text as tx
-from textloom.plans.incremental import merge_deliveries
-from textloom.sources.corpus import quarantined_deliveries
-from textloom.sources.snapshots import SnapshotTable
+from textloom.sources.corpus import latest_deliveries, quarantined_deliveries
+from textloom.sources.runlog import RunLog
 
-Derive = Callable[[DataFrame], DataFrame]
-
-
-def _version_key(state: DataFrame) -> DataFrame:
-    return state.select("doc_id", "fetched_at", F.md5("body").alias("body_md5"))
-
-
-def _current_valid(state: DataFrame) -> DataFrame:
-    return state.filter(F.col("body").isNotNull() & tx.valid_utf8(F.col("body"))).select(
-        "doc_id", "fetched_at", F.md5("body").alias("body_md5"), tx.decode_utf8(F.col("body")).alias("text"), "lang"
-    )
+VERSION = ("fetched_at", "body_md5")
+#: Turns documents (doc_id, text, lang and the named columns) into rows with doc_id and those columns.
+Derive = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, out_dir: str, derive: Derive) -> None:
     """Process one micro-batch of deliveries (see the module docstring)."""
-    state_table = SnapshotTable(spark, f"{out_dir}/state")
-    key = f"epoch-{epoch_id}"
-    if state_table.is_committed(key):
+    log, key = RunLog(spark, out_dir), f"epoch-{epoch_id}"
+    if log.has(key):
         return
-    quarantined_deliveries(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/epoch={epoch_id}")
-    version = state_table.latest_version()
-    old = None if version is None else state_table.read(version)
-    nxt = 0 if version is None else version + 1
-    new = state_table.write(merge_deliveries(old, batch), nxt)
-    changed = _current_valid(new)
-    if old is not None:
-        changed = changed.join(_version_key(old), ["doc_id", "fetched_at", "body_md5"], "left_anti")
-    derived = derive(changed.select("doc_id", "text", "lang")).join(
-        changed.select("doc_id", "fetched_at", "body_md5"), "doc_id"
-    )
-    derived.write.mode("overwrite").parquet(f"{out_dir}/sink/epoch={epoch_id}")
-    state_table.commit(key, nxt)
+    folder = log.new_folder()
+    quarantined_deliveries(batch).write.parquet(f"{folder}/quarantine")
+    latest_deliveries(batch, ("lang",)).withColumn("body_md5", F.md5("body")).write.parquet(f"{folder}/versions")
+    versions = spark.read.parquet(f"{folder}/versions")
+    readable = versions.filter(F.col("body").isNotNull() & tx.valid_utf8(F.col("body")))
+    derive(readable.select("doc_id", tx.decode_utf8(F.col("body")).alias("text"), "lang", *VERSION), VERSION).write.parquet(f"{folder}/rows")
+    log.finish(folder, key)
 
 
 def start(
@@ -80,16 +62,23 @@ def start(
     )
 
 
+def current_versions(versions: DataFrame) -> DataFrame:
+    """Version key of each document's latest delivery: doc_id, fetched_at, body_md5.
+
+    Bodies are read only for documents with different bodies of the same, latest time.
+    """
+    md5 = F.struct("body_md5")
+    moments = versions.groupBy("doc_id", "fetched_at").agg(F.min(md5).alias("least"), F.max(md5).alias("most"))
+    last = moments.groupBy("doc_id").agg(F.max(F.struct("fetched_at", "least", "most")).alias("v")).select("doc_id", "v.*")
+    one_body = F.col("least").eqNullSafe(F.col("most"))
+    tied = versions.join(last.where(~one_body), "doc_id", "left_semi")
+    settled = latest_deliveries(tied, ()).select("doc_id", "fetched_at", F.md5("body").alias("body_md5"))
+    return last.where(one_body).select("doc_id", "fetched_at", "most.body_md5").unionByName(settled)
+
+
 def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Sink rows of the current version of every document (without the version key)."""
-    state = SnapshotTable(spark, f"{out_dir}/state").read()
-    sink = spark.read.parquet(f"{out_dir}/sink")
-    current = _version_key(state)
-    rows = sink.join(current, ["doc_id", "fetched_at", "body_md5"], "left_semi")
-    return rows.drop("fetched_at", "body_md5", "epoch")
-
-
-def compact(spark: SparkSession, out_dir: str, dest: str) -> DataFrame:
-    """Write the current rows alone to ``dest`` (a new folder) and return them."""
-    current_rows(spark, out_dir).write.mode("overwrite").parquet(dest)
-    return spark.read.parquet(dest)
+    """Derived rows of the current version of every document (without the version key)."""
+    log = RunLog(spark, out_dir)
+    rows, current = log.read("rows"), current_versions(log.read("versions"))
+    same = [rows[c].eqNullSafe(current[c]) for c in ("doc_id", *VERSION)]
+    return rows.join(current, same, "left_semi").drop(*VERSION)

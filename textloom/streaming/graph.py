@@ -1,11 +1,11 @@
 """Streaming graph upsert: triple rows merged into the stored graph as they arrive.
 
-Each micro-batch is projected into vertices and edges with their batch
-spans (least and greatest batch_id, taken from the rows, not from arrival)
-and merged into the committed snapshots of the vertex and edge tables.
-The merge keeps minimum and maximum spans, so late batches and repeated
-rows change nothing they should not, and a replayed epoch is skipped once
-committed. Rows without a relation go to ``quarantine/epoch=<id>``.
+Each micro-batch adds its own vertices and edges with their batch spans (least
+and greatest batch_id, taken from the rows, not from arrival); ``stored_graph``
+merges them. So a micro-batch costs what it holds, whatever the size of the
+graph, late batches and repeated rows change nothing they should not, and a
+replayed epoch is skipped once finished. Rows without a relation are kept
+apart (``stored_rejects``).
 """
 
 from __future__ import annotations
@@ -13,28 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textloom.operators import graph as g
-from textloom.sources.snapshots import SnapshotTable
+from textloom.plans.incremental import write_graph_part
+from textloom.sources.runlog import RunLog
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, graph_dir: str) -> None:
-    vertices = SnapshotTable(spark, f"{graph_dir}/vertices")
-    edges = SnapshotTable(spark, f"{graph_dir}/edges")
-    key = f"epoch-{epoch_id}"
-    if vertices.is_committed(key):
-        return
-    _, rejected = g.clean_triples(batch)
-    rejected.write.mode("overwrite").parquet(f"{graph_dir}/quarantine/epoch={epoch_id}")
-    new_v, new_e = g.batch_spans(g.project_triples(batch))
-    version = vertices.latest_version()
-    nxt = 0 if version is None else version + 1
-    if version is not None:
-        new_v = g.merge_spans(vertices.read(version), new_v, ["id", "label", "name", "chapter"])
-        new_e = g.merge_spans(edges.read(version), new_e, ["src", "type", "dst"])
-    vertices.write(new_v, nxt)
-    edges.write(new_e, nxt)
-    edges.commit(key, nxt)
-    vertices.commit(key, nxt)
+    log, key = RunLog(spark, graph_dir), f"epoch-{epoch_id}"
+    if not log.has(key):
+        folder = log.new_folder()
+        write_graph_part(batch, folder)
+        log.finish(folder, key)
 
 
 def start(spark: SparkSession, stream: DataFrame, graph_dir: str, checkpoint: str) -> StreamingQuery:
