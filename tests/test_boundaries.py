@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from textloom.operators import boundaries as bd
 
 # Made-up English: a title always written with a period, a pronoun that
@@ -17,8 +15,9 @@ TEXTS = [
 def test_learns_titles_not_pronouns(spark):
     docs = spark.createDataFrame(TEXTS, "doc_id long, text string")
     model = bd.learn(docs)
-    assert "dr" in model.abbreviations
-    assert "him" not in model.abbreviations
-    assert "he" in model.starters
-    got = [r["s"] for r in docs.filter("doc_id = 0").select(F.explode(bd.learned_sentences(F.col("text"), model)).alias("s")).collect()]
+    abbreviations, starters = ({r["type"] for r in t.collect()} for t in (model.abbreviations, model.starters))
+    assert "dr" in abbreviations
+    assert "him" not in abbreviations
+    assert "he" in starters
+    got = [r["sentence"] for r in bd.learned_sentences(docs.filter("doc_id = 0"), model).orderBy("sent_id").collect()]
     assert got == ["Dr. Vale met him.", "He left early.", "Dr. Orn saw the dock with him.", "Soon, he waved to Vale0."]

@@ -22,8 +22,9 @@ is not a capitalised sentence starter. The last word always ends a
 sentence.
 
 Learning is a pair of partial aggregates over (word, next word) pairs made
-inside each document's row; the learned word lists are small and are
-size-checked before being used as literals in the cutting expression.
+inside each document's row. The learned word lists are tables of any size: each
+document gets the words of its own that are in them by a join, and is cut
+with those.
 """
 
 from __future__ import annotations
@@ -33,12 +34,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textloom.functions.arrays import explode_rows, let
+from textloom.functions.arrays import explode_rows, let, posexplode_rows
 from textloom.functions.english import SENTENCE_END, words
-from textloom.session import bounded_rows
+from textloom.session import new_run_dir
 
 CLOSERS = "[\"')\\]]*"
-MAX_LEARNED = 100_000
+UPPER_INITIAL = r"\A\p{Lu}"
 
 
 @dataclass(frozen=True)
@@ -89,17 +90,25 @@ def learn_abbreviations(pairs: DataFrame, params: BoundaryParams = BoundaryParam
     )
 
 
-def learn_starters(pairs: DataFrame, abbreviations: list[str], params: BoundaryParams = BoundaryParams()) -> DataFrame:
-    """Learned sentence-starter types: type, n, n_after_boundary."""
-    abbrs = F.array(*[F.lit(a) for a in abbreviations]) if abbreviations else F.array().cast("array<string>")
-    clear_end = F.col("word").rlike(r"[?!]" + CLOSERS + r"\z") | (
-        F.col("word").rlike(r"\." + CLOSERS + r"\z") & ~F.array_contains(abbrs, _type_of(F.col("word")))
-    )
-    after = pairs.filter(F.col("next").isNotNull() & F.col("next").rlike(r"\A\p{Lu}")).select(
-        F.lower(F.col("next")).alias("type"), clear_end.alias("starts")
+def learn_starters(pairs: DataFrame, abbreviations: DataFrame, params: BoundaryParams = BoundaryParams()) -> DataFrame:
+    """Learned sentence-starter types: type, n, n_after_boundary.
+
+    Pairs are counted before the abbreviations are joined, so the join sees word types and not words.
+    """
+    period = F.col("word").rlike(r"\." + CLOSERS + r"\z")
+    after = (
+        pairs.filter(F.col("next").isNotNull() & F.col("next").rlike(UPPER_INITIAL))
+        .groupBy(
+            F.lower(F.col("next")).alias("type"),
+            F.col("word").rlike(r"[?!]" + CLOSERS + r"\z").alias("clear"),
+            F.when(period, _type_of(F.col("word"))).alias("before"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    stats = after.groupBy("type").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("starts").cast("long")).alias("n_after_boundary")
+    known = abbreviations.select(F.col("type").alias("before"), F.lit(True).alias("abbreviated"))
+    starts = F.col("clear") | (F.col("before").isNotNull() & F.col("abbreviated").isNull())
+    stats = after.join(known, "before", "left").groupBy("type").agg(
+        F.sum("n").alias("n"), F.sum(F.when(starts, F.col("n")).otherwise(0)).alias("n_after_boundary")
     )
     lower_seen = (
         pairs.filter(F.col("word").rlike(r"\A\p{Ll}"))
@@ -115,30 +124,49 @@ def learn_starters(pairs: DataFrame, abbreviations: list[str], params: BoundaryP
 
 @dataclass(frozen=True)
 class BoundaryModel:
-    abbreviations: tuple[str, ...]
-    starters: tuple[str, ...]
+    """Two written tables with a column ``type``."""
+
+    abbreviations: DataFrame
+    starters: DataFrame
 
 
 def learn(docs: DataFrame, params: BoundaryParams = BoundaryParams()) -> BoundaryModel:
-    pairs = word_pairs(docs)
-    abbrs = [r["type"] for r in bounded_rows(learn_abbreviations(pairs, params).select("type"), MAX_LEARNED, "abbreviations")]
-    starters = [
-        r["type"] for r in bounded_rows(learn_starters(pairs, abbrs, params).select("type"), MAX_LEARNED, "starters")
-    ]
-    return BoundaryModel(tuple(sorted(abbrs)), tuple(sorted(starters)))
+    spark, pairs = docs.sparkSession, word_pairs(docs)
+    run_dir = new_run_dir(spark, "sentence_boundaries")
+
+    def written(types: DataFrame, name: str) -> DataFrame:
+        types.select("type").write.parquet(f"{run_dir}/{name}")
+        return spark.read.parquet(f"{run_dir}/{name}")
+
+    abbreviations = written(learn_abbreviations(pairs, params), "abbreviations")
+    return BoundaryModel(abbreviations, written(learn_starters(pairs, abbreviations, params), "starters"))
 
 
-def learned_sentences(text: Column, model: BoundaryModel) -> Column:
-    """Array of sentences cut with a learned model (words joined by one space)."""
-    abbrs = F.array(*[F.lit(a) for a in model.abbreviations]) if model.abbreviations else F.array().cast("array<string>")
-    starters = F.array(*[F.lit(s) for s in model.starters]) if model.starters else F.array().cast("array<string>")
+def _learned_words(docs: DataFrame, model: BoundaryModel) -> DataFrame:
+    """doc_id, abbreviations, starters: the learned types among each document's words."""
+    def candidates(ws: Column) -> Column:
+        ends = F.transform(F.filter(ws, lambda w: w.rlike(SENTENCE_END)), lambda w: F.struct(F.lit("abbreviation").alias("kind"), _type_of(w).alias("type")))
+        starts = F.transform(F.filter(ws, lambda w: w.rlike(UPPER_INITIAL)), lambda w: F.struct(F.lit("starter").alias("kind"), F.lower(w).alias("type")))
+        return F.array_distinct(F.concat(ends, starts))
+
+    learned = model.abbreviations.withColumn("kind", F.lit("abbreviation")).unionByName(model.starters.withColumn("kind", F.lit("starter")))
+    found = explode_rows(docs, ["doc_id"], let(words(F.col("text")), candidates), "w").select("doc_id", "w.*").join(learned, ["kind", "type"])
+    return found.groupBy("doc_id").agg(
+        *(F.collect_set(F.when(F.col("kind") == kind, F.col("type"))).alias(f"{kind}s") for kind in ("abbreviation", "starter"))
+    )
+
+
+def learned_sentences(docs: DataFrame, model: BoundaryModel) -> DataFrame:
+    """doc_id, sent_id, sentence: documents (doc_id, text) cut with a learned model (words joined by one space)."""
+    none = F.array().cast("array<string>")
+    abbrs, starters = F.coalesce("abbreviations", none), F.coalesce("starters", none)
 
     def cut(ws: Column) -> Column:
         last = F.size(ws) - 1
 
         def mark(w: Column, i: Column) -> Column:
             nxt = F.get(ws, i + 1)
-            starter_next = nxt.rlike(r"\A\p{Lu}") & F.array_contains(starters, F.lower(nxt))
+            starter_next = nxt.rlike(UPPER_INITIAL) & F.array_contains(starters, F.lower(nxt))
             ends = (
                 w.rlike(SENTENCE_END) & (~F.array_contains(abbrs, _type_of(w)) | F.coalesce(starter_next, F.lit(False)))
             ) | (i == last)
@@ -147,4 +175,7 @@ def learned_sentences(text: Column, model: BoundaryModel) -> Column:
         pieces = F.split(F.array_join(F.transform(ws, mark), " "), "\n ?", -1)
         return F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))
 
-    return F.coalesce(let(words(text), cut), F.array().cast("array<string>"))
+    joined = docs.select("doc_id", "text").join(_learned_words(docs, model), "doc_id", "left")
+    return posexplode_rows(joined, ["doc_id"], let(words(F.col("text")), cut), "sent_id", "sentence").withColumn(
+        "sent_id", F.col("sent_id").cast("int")
+    )

@@ -17,6 +17,7 @@ from textloom.functions import text as tx
 from textloom.functions.arrays import explode_rows
 from textloom.operators import segment as seg
 from textloom.operators.ranking import global_rank
+from textloom.session import new_run_dir
 from textloom.sources.corpus import current_documents
 from textloom.sources.tables import deliveries
 
@@ -205,7 +206,9 @@ def dropped_fragment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_sentence_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and sentences per site, the site's share of all sentences, and its rank."""
     docs = current_corpus(spark, data_dir, ("site",))
-    per_site = seg.count_sentences(docs, by=("site",))
+    path = new_run_dir(spark, "site_volume")
+    seg.count_sentences(docs, by=("site",)).write.parquet(path)  # the ranking reads these counts, not the corpus, again
+    per_site = spark.read.parquet(path)
     # The corpus total as a scalar subquery: computed once, no join needed.
     total = per_site.select(F.sum("n_sentences")).scalar()
     with_share = per_site.select(

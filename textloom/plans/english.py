@@ -20,6 +20,7 @@ from textloom.operators import coref as cr
 from textloom.operators import mentions as mn
 from textloom.operators.ranking import top_k_per_group
 from textloom.plans.corpus import current_corpus
+from textloom.session import new_run_dir
 from textloom.sources.lookups import Lookups, load_lookups
 from textloom.sources.tables import read_table
 
@@ -175,10 +176,16 @@ def cluster_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def labelled_documents(spark: SparkSession, data_dir: str, lk: Lookups) -> DataFrame:
+    """Annotation of the English documents that have hand-labelled referents; no others are annotated."""
+    labelled = read_table(spark, data_dir, "coref_gold").select("doc_id").distinct()
+    return mn.annotate(english_documents(spark, data_dir).join(labelled, "doc_id", "left_semi"), lk)
+
+
 def numbered_pronouns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pronoun occurrences numbered per document in (sent_id, tok_id) order: doc_id, pron_no, ..."""
+    """Pronouns of labelled documents, numbered per document in (sent_id, tok_id) order: doc_id, pron_no, ..."""
     lk = load_lookups(spark, data_dir)
-    ann = annotated_documents(spark, data_dir, lk=lk)
+    ann = labelled_documents(spark, data_dir, lk)
     return posexplode_rows(ann, ["doc_id"], cr.resolutions(F.col("sents"), lk), "pron_no", "r").select(
         "doc_id", F.col("pron_no").cast("int"), "r.sent_id", "r.tok_id", "r.pronoun", "r.by_distance", "r.by_agreement"
     )
@@ -215,8 +222,7 @@ def learned_sentence_boundaries(spark: SparkSession, data_dir: str) -> DataFrame
     """English sentences cut by boundaries learned from the English corpus itself."""
     from textloom.operators import boundaries as bd
 
-    docs = english_documents(spark, data_dir)
-    model = bd.learn(docs)
-    return posexplode_rows(docs, ["doc_id"], bd.learned_sentences(F.col("text"), model), "sent_id", "sentence").withColumn(
-        "sent_id", F.col("sent_id").cast("int")
-    )
+    path = new_run_dir(spark, "english_documents")
+    english_documents(spark, data_dir).write.parquet(path)  # read once for each pass of the learning
+    docs = spark.read.parquet(path)
+    return bd.learned_sentences(docs, bd.learn(docs))
