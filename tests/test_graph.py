@@ -62,6 +62,14 @@ def test_merges_are_idempotent(spark, f4_path):
     assert once_e.count() == 6 and once_e.filter("in_existing and in_incoming").count() == 6
 
 
+def test_two_chapters_for_one_vertex_are_an_error(spark):
+    one = spark.createDataFrame([("source", "a", 1), ("source", "a", 1)], "label string, name string, chapter int")
+    two = spark.createDataFrame([("source", "a", 1), ("source", "a", 2)], "label string, name string, chapter int")
+    assert g.merge_vertices(one, one).count() == 1
+    with pytest.raises(Exception, match="two chapters for vertex source:a"):
+        g.merge_vertices(one, two).collect()
+
+
 def test_every_edge_end_is_a_vertex(spark, sf01):
     pv, pe = gq.property_graph(spark, sf01)
     ends = pe.select(F.col("src").alias("id")).union(pe.select(F.col("dst").alias("id"))).distinct()
@@ -154,7 +162,9 @@ def _brute_force_round(pos, pairs, k, step):
     return out
 
 
-def test_layout_round_matches_all_pairs(spark):
+@pytest.mark.parametrize("block_vertices", [lay.BLOCK_VERTICES, 3])
+def test_layout_round_matches_all_pairs(spark, monkeypatch, block_vertices):
+    monkeypatch.setattr(lay, "BLOCK_VERTICES", block_vertices)
     # A crowded cell (v0-v11 within 0.01 of each other, two at the same point),
     # vertices on cell borders and a far-away isolated vertex.
     pos = {f"v{i}": (0.30 + 0.0008 * i, 0.31 + 0.0005 * (i % 4)) for i in range(12)}

@@ -182,14 +182,22 @@ def property_graph_rows(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return v.unionByName(e)
 
 
+def _one_chapter(vertices: DataFrame, chapter: str) -> DataFrame:
+    """label, name and the chapter of each vertex; two different chapters for one vertex are an error."""
+    differ = F.raise_error(F.concat(F.lit("two chapters for vertex "), vertex_id(F.col("label"), F.col("name")))).cast("int")
+    least, most = F.min("chapter"), F.max("chapter")
+    return vertices.groupBy("label", "name").agg(F.when(least != most, differ).otherwise(least).alias(chapter))
+
+
 def merge_vertices(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert on (label, name): id, label, name, chapter, in_existing, in_incoming.
 
     Incoming properties win. Both sides are made distinct first, so merging
-    the same incoming rows again yields the same table.
+    the same incoming rows again yields the same table. A side that gives one
+    vertex two chapters is an error.
     """
-    ex = existing.select("label", "name", F.col("chapter").alias("_ex_chapter")).distinct().withColumn("_ex", F.lit(True))
-    inc = incoming.select("label", "name", F.col("chapter").alias("_in_chapter")).distinct().withColumn("_in", F.lit(True))
+    ex = _one_chapter(existing, "_ex_chapter").withColumn("_ex", F.lit(True))
+    inc = _one_chapter(incoming, "_in_chapter").withColumn("_in", F.lit(True))
     merged = ex.join(inc, ["label", "name"], "full_outer")
     return merged.select(
         vertex_id(F.col("label"), F.col("name")).alias("id"),
