@@ -53,11 +53,12 @@ def _suffix_table(documents: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sparse_suffixes(t.as_py(), min_words) for t in batch["text"]]
-            ids = np.repeat(batch["doc_id"].to_numpy(zero_copy_only=False), [len(f[0]) for f in found])
+            n = [len(f[0]) for f in found]
+            ids, rows = (np.repeat(batch[c].to_numpy(zero_copy_only=False), n) for c in ("doc_id", "row"))
             position, end, anchor, around = (np.concatenate([f[i] for f in found]) for i in range(4))
-            yield pa.record_batch([pa.array(x) for x in (anchor.view(np.int64), around.view(np.int64), ids, position, end)], ["anchor", "around", "doc_id", "position", "end"])
+            yield pa.record_batch([pa.array(x) for x in (anchor.view(np.int64), around.view(np.int64), ids, rows, position, end)], ["anchor", "around", "doc_id", "row", "position", "end"])
 
-    return documents.mapInArrow(run, "anchor long, around long, doc_id long, position int, end int")
+    return documents.mapInArrow(run, "anchor long, around long, doc_id long, row long, position int, end int")
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +74,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     if not sum(map(len, received)):
         return
     table = pa.Table.from_batches(received)
-    anchor, around, ids, position, end = (table[c].to_numpy() for c in table.column_names)
+    anchor, around, ids, rows, position, end = (table[c].to_numpy() for c in table.column_names)
     new_anchor = np.concatenate(([True], anchor[1:] != anchor[:-1]))
     new_run = new_anchor | np.concatenate(([True], around[1:] != around[:-1]))
     run = np.cumsum(new_run) - 1
@@ -82,7 +83,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     runs = np.bincount(group, weights=new_run)[group]
     extend = new_run & ((runs > 1) | (group == 0) | (group == group[-1]))
     wanted = ~new_run | extend
-    yield pa.record_batch([pa.array(x[wanted]) for x in (ids, position, end, ids[first], extend)], ["doc_id", "position", "end", "source_id", "extend"])
+    yield pa.record_batch([pa.array(x[wanted]) for x in (ids, rows, position, end, ids[first], extend)], ["doc_id", "row", "position", "end", "source_id", "extend"])
 
 
 def _windows(documents: DataFrame, extend: DataFrame, min_words: int) -> DataFrame:
@@ -91,18 +92,19 @@ def _windows(documents: DataFrame, extend: DataFrame, min_words: int) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, positions in zip(batch["doc_id"], batch["text"], batch["positions"]):
+            for doc_id, row, text, positions in zip(batch["doc_id"], batch["row"], batch["text"], batch["positions"]):
                 hashes = window_hashes(_hashes(text.as_py()), min_words)
                 starts = (positions.values.to_numpy()[:, None] - np.arange(spread)).ravel()
                 starts = np.unique(starts[(starts >= 0) & (starts < len(hashes))])
-                yield pa.record_batch([pa.array(np.full(len(starts), doc_id.as_py())), pa.array(starts.astype(np.int32)), pa.array(hashes[starts].view(np.int64))], ["doc_id", "start", "passage"])
+                ids, rows = (np.full(len(starts), x.as_py()) for x in (doc_id, row))
+                yield pa.record_batch([pa.array(x) for x in (ids, rows, starts.astype(np.int32), hashes[starts].view(np.int64))], ["doc_id", "row", "start", "passage"])
 
-    positions = extend.groupBy("doc_id").agg(F.collect_list("position").alias("positions"))
-    return documents.join(positions, "doc_id").select("doc_id", "text", "positions").mapInArrow(run, "doc_id long, start int, passage long")
+    positions = extend.groupBy("row").agg(F.collect_list("position").alias("positions"))
+    return documents.join(positions, "row").select("doc_id", "row", "text", "positions").mapInArrow(run, "doc_id long, row long, start int, passage long")
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join overlapping and touching spans of each document."""
+    """Join overlapping and touching spans of each row."""
     for batch in batches:
         merged = []
         for spans in batch["spans"]:
@@ -114,38 +116,45 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     own.append({"start": span["start"], "end": span["end"]})
             merged.append(own)
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        yield pa.record_batch([batch["doc_id"], pa.array(merged, kind), batch["source_ids"]], ["doc_id", "spans", "source_ids"])
+        yield pa.record_batch([batch["row"], batch["doc_id"], pa.array(merged, kind), batch["source_ids"]], ["row", "doc_id", "spans", "source_ids"])
+
+
+def _repeats(documents: DataFrame, min_words: int) -> DataFrame:
+    """(row, doc_id, spans, source_ids) as in ``repeated_passages``; ``documents`` has doc_id, text and row, a stable key of its own for each row."""
+    if min_words <= ANCHOR_WORDS:
+        raise ValueError(f"min_words must be over {ANCHOR_WORDS}")
+    documents = documents.where("doc_id is not null and text is not null")
+    spread = min_words - ANCHOR_WORDS + 1
+    suffixes = keep(_suffix_table(documents, min_words), "suffixes")
+    order = ["anchor", "around", "doc_id", "row", "position"]
+    matches = keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours, "doc_id long, row long, position int, end int, source_id long, extend boolean"), "suffixes")
+    copies = matches.where("not extend").select("doc_id", "row", F.greatest(F.col("position") - (spread - 1), F.lit(0)).alias("start"), "end", "source_id")
+    windows = keep(_windows(documents, matches.where("extend"), min_words), "suffixes")
+    place = F.struct("doc_id", "row", "start")
+    firsts = windows.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = windows.join(firsts, "passage").where(place > F.col("first"))
+    later = later.select("doc_id", "row", "start", (F.col("start") + min_words).alias("end"), F.col("first.doc_id").alias("source_id"))
+    found = copies.unionByName(later).groupBy("row", "doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("source_ids"))
+    return found.mapInArrow(_merge, "row long, doc_id long, spans array<struct<start:int,end:int>>, source_ids array<long>")
 
 
 def repeated_passages(documents: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find all passages of at least ``min_words`` words that occurred before.
 
     Words are what stands between ASCII white space, compared exactly. The
-    order is that of the ids and, within a text, of the words. A word belongs
+    order is that of the ids, of the rows of one id and, within a text, of the words. A word belongs
     to a repeat if it lies in a run of ``min_words`` words that equals an
-    earlier run, of the same or another document. So the first occurrence of
+    earlier run, of the same or another row. So the first occurrence of
     everything stays unmarked.
 
-    Returns one row for each document with repeats: doc_id, spans (array of
+    Returns one row for each row with repeats: doc_id, spans (array of
     start and end, in words from 0, end excluded, in order and apart) and
     source_ids (documents with an earlier copy, one at least for each repeat,
-    ascending). Rows with a null id or text are left out, as are repeated rows
-    of one id after the first with that text. Other columns are ignored.
+    ascending; the document itself if the copy is in it or in another row of its id). Rows with a null id or text
+    are left out. Other columns are ignored.
     """
-    if min_words <= ANCHOR_WORDS:
-        raise ValueError(f"min_words must be over {ANCHOR_WORDS}")
-    documents = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
-    spread = min_words - ANCHOR_WORDS + 1
-    suffixes = keep(_suffix_table(documents, min_words), "suffixes")
-    order = ["anchor", "around", "doc_id", "position"]
-    matches = keep(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare_neighbours, "doc_id long, position int, end int, source_id long, extend boolean"), "suffixes")
-    copies = matches.where("not extend").select("doc_id", F.greatest(F.col("position") - (spread - 1), F.lit(0)).alias("start"), "end", "source_id")
-    windows = keep(_windows(documents, matches.where("extend"), min_words), "suffixes")
-    firsts = windows.groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    later = windows.join(firsts, "passage").where(F.struct("doc_id", "start") > F.col("first"))
-    later = later.select("doc_id", "start", (F.col("start") + min_words).alias("end"), F.col("first.doc_id").alias("source_id"))
-    found = copies.unionByName(later).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("source_id")).alias("source_ids"))
-    return found.mapInArrow(_merge, "doc_id long, spans array<struct<start:int,end:int>>, source_ids array<long>")
+    documents = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
+    return _repeats(keep(documents, "suffixes"), min_words).drop("row")
 
 
 def cut_words(text: str, spans: list[dict]) -> str:
@@ -162,17 +171,20 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     """Cut every repeated passage out of the texts, leaving its first occurrence.
 
     ``documents`` needs doc_id and text and keeps all of its columns; n_chars,
-    if there, is set anew for the texts that change. A document of which
+    if there, is set anew for the texts that change. A row of which
     nothing is left is dropped; all others stay, those without text included.
+    Of rows that repeat an id and its text, the first stays whole.
     """
     columns = documents.columns
-    spans = repeated_passages(documents, min_words).select("doc_id", F.col("spans").alias("_spans"))
+    documents = keep(documents.withColumn("_row", F.monotonically_increasing_id()), "suffixes")
+    spans = _repeats(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("_row").alias("row")), min_words)
+    spans = spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
 
     @F.pandas_udf("string")
     def cut(texts, spans):
         return texts.combine(spans, lambda t, s: t if s is None or t is None else cut_words(t, s))
 
-    joined = documents.join(spans, "doc_id", "left")
+    joined = documents.join(spans, "_row", "left")
     changed = F.col("_spans").isNotNull()
     joined = joined.withColumn("text", F.when(changed, cut("text", "_spans")).otherwise(F.col("text"))).where(~changed | (F.col("text") != ""))
     if "n_chars" in columns:
