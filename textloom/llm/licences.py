@@ -1,7 +1,7 @@
 """Licence notices in documents, found through an index of their rare words.
 
-The index lists at which position of which notice each word stands. A
-document's rarest licence words are looked up, and a notice is a candidate where
+The index lists at which position of which notice each word stands. All
+licence words of a document are looked up, and a notice is a candidate where
 several of them stand at the same distance from their places in it. Its key
 phrase must also be there word for word; that is checked while the text is at
 hand, so that no texts are stored or shuffled.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textloom.llm.tables import keep
@@ -43,8 +43,6 @@ NOTICES = [
 ]
 #: Words of the notices that are too common to be indexed.
 COMMON = frozenset("a and any are as by for free in into is it of or the this to under use with without 0 2 3 4 v".split())
-#: Of a document's licence words, the rarest so many are looked up, with all that are as rare.
-LOOKED_UP = 8
 #: Looked-up words that must agree on a notice's place.
 AGREEING = 2
 
@@ -100,11 +98,8 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     base = F.concat(*(f"p{i}" for i in range(len(phrases))))
     scanned = keep(scanned.select("row", "doc_id", "n_words", base.alias("base"), named.alias("base_found"), "keys", "hits"), "licences")
 
-    # only a document with a key phrase can have a notice; how rare a word is comes from all of them
-    rarity = scanned.select("row", F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").agg((-F.count("*")).alias("rarity"))
-    hits = scanned.where(F.size("keys") > 0).select("row", F.inline("hits"))
-    rarest = Window.partitionBy("row").orderBy(F.desc("rarity"))
-    looked_up = hits.join(F.broadcast(rarity), "word").withColumn("rank", F.rank().over(rarest)).where(F.col("rank") <= LOOKED_UP)
+    # only a document with a key phrase can have a notice
+    looked_up = scanned.where(F.size("keys") > 0).select("row", F.inline("hits"))
     index = spark.createDataFrame(postings, "word string, notice int, at int")
     candidates = looked_up.join(F.broadcast(index), "word").groupBy("row", "notice", (F.col("place") - F.col("at")).alias("start")).count().where(F.col("count") >= AGREEING)
 
