@@ -136,11 +136,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, min_
     pairs = found.withColumnRenamed("id", "doc_id").join(items, "window")
     fills = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
     aligned = pairs.groupBy("doc_id", "item_id", "item_windows", (F.col("position") - F.col("item_position")).alias("shift")).agg(
-        F.countDistinct("position").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(fills))).alias("fills")
+        F.countDistinct("position").alias("n_windows"),
+        F.size(F.collect_set(F.when(F.col("slots") == F.col("item_slots"), F.col("position")))).alias("n_same"),
+        F.array_distinct(F.flatten(F.collect_set(fills))).alias("fills"),
     )
-    one_to_one = (F.size("fills") == F.size(F.array_distinct("fills.item"))) & (F.size("fills") == F.size(F.array_distinct("fills.doc")))
-    enough = F.col("n_windows") >= F.least(F.lit(min_words - window + 1), F.col("item_windows"))
-    aligned = aligned.where(one_to_one & enough).withColumn("changed", F.exists("fills", lambda f: f["item"] != f["doc"]))
+    consistent = F.size("fills") == F.size(F.array_distinct("fills.item"))
+    enough = F.least(F.lit(min_words - window + 1), F.col("item_windows"))
+    aligned = aligned.where((F.col("n_same") >= enough) | (consistent & (F.col("n_windows") >= enough))).withColumn("changed", F.exists("fills", lambda f: f["item"] != f["doc"]))
     best = F.max(F.struct("n_windows", (~F.col("changed")).alias("same"))).alias("best")
     return aligned.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.n_windows", (~F.col("best.same")).alias("changed"))
 
