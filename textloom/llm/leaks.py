@@ -3,7 +3,8 @@
 Texts are reduced to templates: numbers, names and units become typed
 placeholders, all else stays. Windows of the templates are joined by hash, and
 a match counts only if the placeholders are filled consistently: one value in
-the question always stands for one value in the document.
+the question always stands for one value in the document. Where hardly any word
+is fixed, and for short questions, windows are also joined with their own values.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -35,6 +36,10 @@ NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*\w{0,3}%?")
 #: Marks in the low bits of a word's code.
 TITLE, CLOSES, IS_NUMBER, IS_UNIT = 1, 2, 4, 8
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = np.uint64(1), np.uint64(2), np.uint64(3)
+#: Fixed words that a window needs to be joined as a template.
+FIXED_WORDS = 4
+#: Sets the hashes of windows with their own values apart from those of templates.
+VERBATIM = np.uint64(0x9E3779B97F4A7C15)
 #: Slots of the prefilter: its size does not depend on the benchmark's.
 FILTER_BITS = 22
 #: Words whose codes a task remembers.
@@ -68,81 +73,104 @@ class _Codes(dict):
         return code
 
 
-def template(words: list[str], codes: dict[str, int]) -> np.ndarray:
-    """One symbol per word; those up to ``NAME_SLOT`` are placeholders.
+def template(words: list[str], codes: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """One symbol per word, of which those up to ``NAME_SLOT`` are placeholders, and the words' own hashes.
 
     A name is a word with a capital and small letters that does not start a sentence.
     """
     found = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     starts = np.concatenate(([True], found[:-1] & CLOSES != 0)) if len(words) else np.empty(0, bool)
-    symbols = np.where((found & TITLE != 0) & ~starts, NAME_SLOT, found >> np.uint64(4) << np.uint64(4))
+    own = found >> np.uint64(4) << np.uint64(4)
+    symbols = np.where((found & TITLE != 0) & ~starts, NAME_SLOT, own)
     symbols[found & IS_UNIT != 0] = UNIT_SLOT
     symbols[found & IS_NUMBER != 0] = NUMBER_SLOT
-    return symbols
+    return symbols, own
 
 
-def _template_windows(table: DataFrame, id_col: str, text_col: str, size: int, literals: int, wanted=None) -> DataFrame:
-    """(id, position, window, slots): hashed template windows with at least ``literals`` fixed words.
+def _hashed_windows(table: DataFrame, id_col: str, text_col: str, size: int, min_words: int, wanted=None) -> DataFrame:
+    """(id, position, window, slots, length, verbatim): hashed windows, as templates or with their own values.
 
-    ``wanted`` is a broadcast table of flags by the leading bits of the hash; other windows are left out.
+    For a benchmark, a window is a template if it has enough fixed words, and verbatim
+    if not or if the item has under ``min_words`` words. An item under ``size`` words is one window.
+    For documents, ``wanted`` is a broadcast pair: the benchmark's kinds of windows (length, verbatim), and
+    flags by the leading bits of the hash; other windows are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, allowed = _Codes(), None if wanted is None else wanted.value
+        codes, (kinds, allowed) = _Codes(), (None, None) if wanted is None else wanted.value
         for batch in batches:
-            ids, places, hashes, slots = [], [], [], []
+            ids, places, hashes, slots, lengths, marks = [], [], [], [], [], []
             for i, text in zip(batch["id"], batch["text"]):
                 words = (text.as_py() or "").split()
-                if len(words) < size:
+                if not words:
                     continue
-                symbols = template(words, codes)
-                windows = window_hashes(symbols, size)
+                symbols, own = template(words, codes)
                 fixed = np.concatenate(([0], np.cumsum(symbols > NAME_SLOT)))
-                good = fixed[size:] - fixed[:-size] >= literals
-                if allowed is not None:
-                    good &= allowed[windows >> np.uint64(64 - FILTER_BITS)]
-                for at in np.flatnonzero(good).tolist():
-                    ids.append(i.as_py())
-                    places.append(at)
-                    hashes.append(windows[at])
-                    slots.append([bare(words[j]).lower() for j in range(at, at + size) if symbols[j] <= NAME_SLOT])
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.string()))], ["id", "position", "window", "slots"])
+                whole = min(len(words), size)
+                for length, verbatim in kinds or [(whole, False), (whole, True)]:
+                    if length > len(words):
+                        continue
+                    windows = window_hashes(own, length) ^ VERBATIM if verbatim else window_hashes(symbols, length)
+                    if allowed is not None:
+                        good = allowed[windows >> np.uint64(64 - FILTER_BITS)]
+                    elif verbatim and len(words) < min_words:
+                        good = np.ones(len(windows), bool)
+                    else:
+                        good = (fixed[length:] - fixed[:-length] >= FIXED_WORDS) != verbatim
+                    for at in np.flatnonzero(good).tolist():
+                        ids.append(i.as_py())
+                        places.append(at)
+                        hashes.append(windows[at])
+                        slots.append([] if verbatim else [bare(words[j]).lower() for j in range(at, at + length) if symbols[j] <= NAME_SLOT])
+                        lengths.append(length)
+                        marks.append(verbatim)
+            columns = [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.string()))]
+            yield pa.record_batch([*columns, pa.array(lengths, pa.int32()), pa.array(marks, pa.bool_())], ["id", "position", "window", "slots", "length", "verbatim"])
 
     named = table.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null and text is not null")
-    return named.mapInArrow(run, "id long, position int, window long, slots array<string>")
+    return named.mapInArrow(run, "id long, position int, window long, slots array<string>, length int, verbatim boolean")
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find documents that hold a passage of a benchmark item, with its own or other parameters.
 
     ``benchmark`` has item_id and text. A passage counts from ``min_words`` words on, or all
-    template windows of a shorter item. Half of a window's words must be fixed
-    ones. Returns one row per pair: doc_id, item_id, n_windows (template
-    windows of the best aligned passage) and changed (whether any placeholder has another value than
-    in the item). Rows with a null id or text, and texts under ``window``
-    words, match nothing; repeated rows count once.
+    windows of a shorter item; an item under ``window`` words is one window, so an item of one word matches wherever
+    that word stands. With other parameters, only windows with ``FIXED_WORDS`` fixed words count, and all values of the
+    aligned passage must be consistent. ``min_words`` words with the item's own values count whatever stands around them.
+
+    Returns one row per pair: doc_id, item_id, n_windows (windows of the best aligned passage) and changed (whether any
+    placeholder has another value than in the item). Rows with a null id or text match nothing; repeated rows count once.
 
     A table of flags of constant size, set for the benchmark's windows, spares
     the join nearly all windows of the documents, whatever their number.
     """
     spark = documents.sparkSession
-    items = keep(_template_windows(benchmark.distinct(), "item_id", "text", window, window // 2), "leaks")
+    items = keep(_hashed_windows(benchmark.distinct(), "item_id", "text", window, min_words), "leaks")
     flags = np.zeros(1 << FILTER_BITS, bool)
     for (slot,) in items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS)).distinct().toLocalIterator():
         flags[slot] = True
-    found = _template_windows(documents, id_col, text_col, window, window // 2, spark.sparkContext.broadcast(flags))
-    sizes = items.groupBy("id").agg(F.count("*").alias("item_windows"))
-    items = items.join(sizes, "id").select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"), "item_windows")
-    pairs = found.withColumnRenamed("id", "doc_id").join(items, "window")
+    kinds = [tuple(kind) for kind in items.select("length", "verbatim").distinct().collect()] or [(window, False)]
+    found = _hashed_windows(documents, id_col, text_col, window, min_words, spark.sparkContext.broadcast((kinds, flags)))
+    sizes = items.groupBy("id").agg(F.countDistinct("position").alias("item_windows"), F.sum((~F.col("verbatim")).cast("int")).alias("item_templates"))
+    items = items.join(sizes, "id").select(F.col("id").alias("item_id"), F.col("position").alias("item_position"), "window", F.col("slots").alias("item_slots"), "verbatim", "item_windows", "item_templates")
+    pairs = found.select(F.col("id").alias("doc_id"), "position", "window", "slots").join(items, "window")
     fills = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
-    aligned = pairs.groupBy("doc_id", "item_id", "item_windows", (F.col("position") - F.col("item_position")).alias("shift")).agg(
-        F.countDistinct("position").alias("n_windows"),
-        F.size(F.collect_set(F.when(F.col("slots") == F.col("item_slots"), F.col("position")))).alias("n_same"),
+
+    def places(condition: Column) -> Column:
+        return F.size(F.collect_set(F.when(condition, F.col("position"))))
+
+    aligned = pairs.groupBy("doc_id", "item_id", "item_windows", "item_templates", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+        places(F.lit(True)).alias("n_windows"),
+        places(~F.col("verbatim")).alias("n_templates"),
+        places(F.col("slots") == F.col("item_slots")).alias("n_same"),
         F.array_distinct(F.flatten(F.collect_set(fills))).alias("fills"),
     )
+    enough = F.lit(min_words - window + 1)
+    copied = F.col("n_same") >= F.least(enough, "item_windows")
     consistent = F.size("fills") == F.size(F.array_distinct("fills.item"))
-    enough = F.least(F.lit(min_words - window + 1), F.col("item_windows"))
-    aligned = aligned.where((F.col("n_same") >= enough) | (consistent & (F.col("n_windows") >= enough))).withColumn("changed", F.exists("fills", lambda f: f["item"] != f["doc"]))
+    rewritten = consistent & (F.col("n_templates") > 0) & (F.col("n_templates") >= F.least(enough, "item_templates"))
+    aligned = aligned.where(copied | rewritten).withColumn("changed", F.exists("fills", lambda f: f["item"] != f["doc"]))
     best = F.max(F.struct("n_windows", (~F.col("changed")).alias("same"))).alias("best")
     return aligned.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.n_windows", (~F.col("best.same")).alias("changed"))
 
