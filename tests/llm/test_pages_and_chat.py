@@ -44,6 +44,14 @@ def test_main_text_of_untidy_html():
     assert sitestyle.main_text(None) == sitestyle.main_text("") == ""
 
 
+def test_a_class_does_not_remove_the_main_text():
+    story, aside = "<p>The story of the day is long.</p>", '<div class="sidebar"><p>More</p></div>'
+    assert sitestyle.main_text(f'<div class="content-sidebar-wrap"><article>{story}</article>{aside}</div>') == "The story of the day is long."
+    assert sitestyle.main_text(f'<div id="no-sidebar"><main>{story}{aside}</main></div>') == "The story of the day is long."
+    assert sitestyle.main_text(f'<div class="has-comments">{story}</div>{aside}') == "The story of the day is long."
+    assert sitestyle.main_text(f'<article>{story}</article><div class="related"><article><p>Teaser</p></article></div>') == "The story of the day is long."
+
+
 def test_branches_that_a_site_repeats_are_removed(spark):
     page = '<body><div class="hotline"><p>Call us now.</p></div><div class="story"><p>Story {0} of day {0}.</p></div></body>'
     rows = [(i, f"http://h.example/{i}", page.format(i)) for i in range(12)] + [(50, "http://other.example/", page.format(1)), (51, None, page.format(2)), (52, "http://h.example/", None)]

@@ -3,7 +3,8 @@
 The trees of a host's pages are laid over one another. A branch whose contents
 and layout hardly vary between its pages, or which is mostly links, has little
 importance and is removed from each page, besides what its tag or class marks
-as menu, notice, advert and the like.
+as menu, notice, advert and the like. A class alone does not remove what holds
+the page's article or most of its text.
 """
 
 from __future__ import annotations
@@ -41,10 +42,12 @@ MIN_PAGES, MIN_IMPORTANCE = 8, 0.2
 
 
 class _Element:
-    __slots__ = ("tag", "path", "noise", "first_block", "children", "chars", "link_chars")
+    __slots__ = ("tag", "path", "noise", "first_block", "children", "chars", "link_chars", "number", "hidden", "marked", "plain", "article", "main")
 
-    def __init__(self, tag: str, path: str, noise: bool, first_block: int):
+    def __init__(self, tag: str, path: str, noise: bool, first_block: int, number: int = 0, hidden: bool = False, marked: bool = False):
         self.tag, self.path, self.noise, self.first_block = tag, path, noise, first_block
+        self.number, self.hidden, self.marked = number, hidden, marked
+        self.plain, self.article, self.main = 0, (0, 0), False
         self.children: list[str] = []
         self.chars = self.link_chars = 0
 
@@ -55,11 +58,14 @@ class PageReader(HTMLParser):
     ``blocks`` has [text, whether it is in an article, whether in main], and
     ``branches`` a tuple (path, first block, end block, layout, share of link text) for each
     element that a style tree can remove. Elements in ``dropped`` paths are left out.
+    Elements whose number is in ``spared`` are not removed for their class or id.
     """
 
-    def __init__(self, dropped: frozenset[int] = frozenset()):
+    def __init__(self, dropped: frozenset[int] = frozenset(), spared: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.dropped = dropped
+        self.dropped, self.spared = dropped, spared
+        self.started = 0
+        self.marked: list[_Element] = []
         self.open = [_Element("", "", False, 0)]
         self.blocks: list[list] = []
         self.branches: list[tuple[int, int, int, str, float]] = []
@@ -74,6 +80,11 @@ class PageReader(HTMLParser):
             self._pop()
         return self
 
+    def wrappers(self) -> frozenset[int]:
+        """Numbers of the elements marked by class or id that hold the main element, the largest article or most text outside links."""
+        page = self.open[0]
+        return frozenset(e.number for e in self.marked if e.main or e.article == page.article != (0, 0) or 2 * e.plain > page.plain)
+
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
@@ -88,8 +99,17 @@ class PageReader(HTMLParser):
             self.within[element.tag] -= 1
         if element.tag in BRANCH_TAGS and not element.noise and len(self.blocks) > element.first_block:
             self.branches.append((path_hash(element.path), element.first_block, len(self.blocks), " ".join(element.children), element.link_chars / max(element.chars, 1)))
-        self.open[-1].chars += element.chars
-        self.open[-1].link_chars += element.link_chars
+        parent = self.open[-1]
+        parent.chars += element.chars
+        parent.link_chars += element.link_chars
+        if element.tag == "article" and element.plain:
+            element.article = max(element.article, (element.plain, -element.number))
+        element.main |= element.tag == "main" and not element.hidden
+        if element.marked:
+            self.marked.append(element)
+        parent.plain += element.plain
+        parent.article = max(parent.article, element.article)
+        parent.main |= element.main
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -109,12 +129,15 @@ class PageReader(HTMLParser):
         named = " ".join(v for k, v in attrs if k in ("class", "id") and v)
         words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower()))
         in_article = self.within["article"] or self.within["main"]
-        noise = parent.noise or tag in NOISE_TAGS or (tag == "header" and not in_article) or (tag not in ("html", "body", "article", "main") and bool(words & NOISE_WORDS))
+        hidden = parent.hidden or tag in NOISE_TAGS or (tag == "header" and not in_article)
+        marked = tag not in ("html", "body", "article", "main") and bool(words & NOISE_WORDS)
+        self.started += 1
+        noise = parent.noise or hidden or (marked and self.started not in self.spared)
         path = f"{parent.path}/{tag}.{'.'.join(sorted(words))}"
         noise = noise or (tag in BRANCH_TAGS and bool(self.dropped) and path_hash(path) in self.dropped)
         if tag in self.within:
             self.within[tag] += 1
-        self.open.append(_Element(tag, path, noise, len(self.blocks)))
+        self.open.append(_Element(tag, path, noise, len(self.blocks), self.started, hidden, marked))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -125,6 +148,8 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
+        if not element.hidden and not self.within["a"]:
+            element.plain += len(data.strip())
         if not element.noise:
             self.parts.append(data)
             element.chars += len(data)
@@ -135,9 +160,16 @@ def path_hash(path: str) -> int:
     return xxh64_intdigest(path) - (1 << 63)
 
 
+def read_page(html: str | None, dropped: frozenset[int] = frozenset()) -> PageReader:
+    """Read a page, and once more if a class or id would remove what holds its main text."""
+    page = PageReader(dropped).read(html or "")
+    spared = page.wrappers()
+    return PageReader(dropped, spared).read(html or "") if spared else page
+
+
 def main_text(html: str | None, dropped: frozenset[int] = frozenset()) -> str:
     """Text of the page's articles, or of its main element, or of all that is left; one line per block."""
-    blocks = PageReader(dropped).read(html or "").blocks
+    blocks = read_page(html, dropped).blocks
     for place in (1, 2):
         if any(b[place] for b in blocks):
             blocks = [b for b in blocks if b[place]]
@@ -152,7 +184,7 @@ def _branch_features(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-                page = PageReader().read(html.as_py())
+                page = read_page(html.as_py())
                 whole = path_hash("\n".join(b[0] for b in page.blocks))
                 for path, start, end, layout, links in page.branches:
                     rows.append((host, path, whole, "content", path_hash("\n".join(b[0] for b in page.blocks[start:end])), links))
