@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import chat, fertility, leaks, licences, mixing, passages, perplexity, simhash, sitestyle, suffixtree
+from textloom.llm import alignment, chat, fertility, leaks, licences, mixing, passages, perplexity, simhash, sitestyle, suffixtree
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, vocabulary measures and verdict of every document."""
     return fertility.quality_rules(_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between the tokens of two public vocabularies in every document."""
+    return alignment.align_tokens(_table(spark, data_dir, "documents"))
