@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textloom.llm import alignment, chat, fertility, leaks, licences, mixing, passages, perplexity, simhash, sitestyle, suffixtree, toxicity
+from textloom.llm import alignment, chat, fertility, leaks, licences, mixing, passages, perplexity, ranking, simhash, sitestyle, suffixtree, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; the labels of a fifth of them, by a checksum of the id, are held out of the learning."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), held_out)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item, by the terms they share."""
+    return ranking.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
