@@ -26,7 +26,9 @@ from textloom.llm.tables import keep
 #: What each byte of a text stands for: digits, letters and all but ASCII are kept, with A-Z in lower case; others part terms.
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 #: Documents in a shard and in a block.
-SHARD, BLOCK = 4096, 16
+SHARD, BLOCK = 2048, 16
+#: Terms of documents that are summed up at a time, which bounds a task's memory.
+AT_A_TIME = 2_000_000
 #: Queries that one pass over the documents answers, which bounds what each task loads.
 QUERIES = 2000
 #: Bits for a term's share in a document (at most 1,000,000) and for a term, in sorting keys.
@@ -108,17 +110,28 @@ class Shard:
         self.block_lengths = np.diff(self.block_starts, append=len(terms))
         self.n_blocks = -(-df // BLOCK)
         self.first_block = np.cumsum(self.n_blocks) - self.n_blocks
-        lengths = self.lengths[self.postings]
-        at = spans(self.starts[self.postings], lengths)
-        block = np.repeat(np.cumsum(opens) - 1, lengths)
-        keys = np.sort((((block << TERM_BITS) | self.terms[at]) << SHARE_BITS) | self.shares[at])
-        # the last key of a block and term holds the greatest share
-        keys = keys[np.append(np.diff(keys >> SHARE_BITS) > 0, [True] * bool(len(keys)))]
+        block = np.cumsum(opens) - 1
+        keys = [np.empty(0, np.int64)]
+        # pieces end with a block
+        entries = np.cumsum(np.add.reduceat(self.lengths[self.postings], self.block_starts)) if len(terms) else block
+        pieces = np.flatnonzero(np.diff(entries // AT_A_TIME, prepend=-1))
+        edges = np.append(self.block_starts[pieces], len(terms))
+        for start, end in zip(edges[:-1], edges[1:]):
+            keys.append(self._summarize(block[start:end], self.postings[start:end]))
+        keys = np.concatenate(keys)
         self.summary_shares = keys & ((1 << SHARE_BITS) - 1)
         self.summary_terms = (keys >> SHARE_BITS) & ((1 << TERM_BITS) - 1)
         self.summary_lengths = np.bincount(keys >> (SHARE_BITS + TERM_BITS), minlength=len(self.block_starts))
         self.summary_starts = np.cumsum(self.summary_lengths) - self.summary_lengths
 
+    def _summarize(self, block: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Sorted keys of block, term and the greatest share that the term has in the block's documents."""
+        at = spans(self.starts[docs], self.lengths[docs])
+        keys = (((np.repeat(block, self.lengths[docs]) << TERM_BITS) | self.terms[at]) << SHARE_BITS) | self.shares[at]
+        keys.sort()
+        # the last key of a block and term holds the greatest share
+        return keys[np.append(np.diff(keys >> SHARE_BITS) > 0, True)]
+
     def candidates(self, terms: np.ndarray, weight: np.ndarray, least: int) -> np.ndarray:
         """Documents in the lists of ``terms`` but those in blocks where no document can score ``least``."""
         blocks = spans(self.first_block[terms], self.n_blocks[terms])
