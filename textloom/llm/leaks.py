@@ -102,7 +102,7 @@ def _hashed_windows(table: DataFrame, id_col: str, text_col: str, size: int, min
             ids, places, hashes, slots, lengths, marks = [], [], [], [], [], []
             for i, text in zip(batch["id"], batch["text"]):
                 words = (text.as_py() or "").split()
-                if not words:
+                if not words or (wanted is None and len(words) < FIXED_WORDS):
                     continue
                 symbols, own = template(words, codes)
                 fixed = np.concatenate(([0], np.cumsum(symbols > NAME_SLOT)))
@@ -135,8 +135,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 8, min_
     """Find documents that hold a passage of a benchmark item, with its own or other parameters.
 
     ``benchmark`` has item_id and text. A passage counts from ``min_words`` words on, or all
-    windows of a shorter item; an item under ``window`` words is one window, so an item of one word matches wherever
-    that word stands. With other parameters, only windows with ``FIXED_WORDS`` fixed words count, and all values of the
+    windows of a shorter item; an item under ``window`` words is one window. An item under ``FIXED_WORDS``
+    words matches nothing, as a few words stand in many texts by chance. With other parameters, only windows with ``FIXED_WORDS`` fixed words count, and all values of the
     aligned passage must be consistent. ``min_words`` words with the item's own values count whatever stands around them.
 
     Returns one row per pair: doc_id, item_id, n_windows (windows of the best aligned passage) and changed (whether any

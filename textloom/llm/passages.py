@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.llm.tables import keep
+from textloom.llm.tables import free_name, keep
 from textloom.llm.words import hash_words, sliding, window_hashes
 
 #: Words by which suffixes are sorted first.
@@ -176,17 +176,18 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataFra
     Of rows that repeat an id and its text, the first stays whole.
     """
     columns = documents.columns
-    documents = keep(documents.withColumn("_row", F.monotonically_increasing_id()), "suffixes")
-    spans = _repeats(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col("_row").alias("row")), min_words)
-    spans = spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
+    row, found = free_name(documents, "row"), free_name(documents, "spans")
+    documents = keep(documents.withColumn(row, F.monotonically_increasing_id()), "suffixes")
+    spans = _repeats(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.col(row).alias("row")), min_words)
+    spans = spans.select(F.col("row").alias(row), F.col("spans").alias(found))
 
     @F.pandas_udf("string")
     def cut(texts, spans):
         return texts.combine(spans, lambda t, s: t if s is None or t is None else cut_words(t, s))
 
-    joined = documents.join(spans, "_row", "left")
-    changed = F.col("_spans").isNotNull()
-    joined = joined.withColumn("text", F.when(changed, cut("text", "_spans")).otherwise(F.col("text"))).where(~changed | (F.col("text") != ""))
+    joined = documents.join(spans, row, "left")
+    changed = F.col(found).isNotNull()
+    joined = joined.withColumn("text", F.when(changed, cut("text", found)).otherwise(F.col("text"))).where(~changed | (F.col("text") != ""))
     if "n_chars" in columns:
         joined = joined.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return joined.select(columns)

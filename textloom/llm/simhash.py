@@ -185,8 +185,9 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits:
     """Keep one document of each group of near duplicates, the one with the smallest doc_id.
 
     ``documents`` needs doc_id and text and keeps all of its columns. Rows
-    with a null id are kept, and of rows that repeat a doc_id all stay.
+    with a null id are kept. Rows that repeat a doc_id all stay if one of them stays,
+    so no text is lost for sharing its id.
     """
     groups = near_duplicates(documents, shingle_words, max_bits)
-    extra = groups.where("doc_id != component_id").select("doc_id").distinct()
+    extra = groups.groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("extra")).where("extra")
     return documents.join(extra, "doc_id", "left_anti").select(documents.columns)
