@@ -29,7 +29,7 @@ from textloom.llm.tables import keep
 #: Files in the vocabulary folder: ranks of a byte-level vocabulary, and a model of pieces with byte fallback.
 BYTE_RANKS, PIECE_MODEL = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: UTF-8 bytes of text whose tokens are aligned at a time; a longer text is taken alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
