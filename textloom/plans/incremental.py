@@ -62,8 +62,8 @@ def write_graph_part(triples_df: DataFrame, folder: str) -> None:
 def merge_batches(spark: SparkSession, triples_df: DataFrame, graph_dir: str, max_batches: int | None = None) -> dict:
     """Merge every batch not yet applied into the stored graph, in batch_id order.
 
-    Pending batches are those that no earlier step applied with as
-    many lines (so a late batch, and late lines of a known one, are picked up). With ``max_batches`` only that many
+    Pending batches are those that no earlier step applied with the same
+    lines (so a late batch, and other lines of a known one, are picked up). With ``max_batches`` only that many
     of the smallest pending batch ids are merged in this step. A step writes
     only what its batches hold, and a stopped step is redone without loss or
     duplicates.
@@ -71,10 +71,10 @@ def merge_batches(spark: SparkSession, triples_df: DataFrame, graph_dir: str, ma
     require_schema(triples_df, TRIPLE_SCHEMA, "triples")
     log = RunLog(spark, graph_dir)
     started = bool(log.runs())
-    pending = triples_df.groupBy("batch_id").agg(F.countDistinct("line_no").alias("n_lines"))
+    lines = triples_df.select("batch_id", "line_no").distinct()
+    pending = lines.groupBy("batch_id").agg(F.count("*").alias("n_lines"), F.bit_xor(F.xxhash64("line_no")).alias("lines"))
     if started:
-        done = log.read("applied").groupBy("batch_id").agg(F.max("n_lines").alias("n_applied"))
-        pending = pending.join(done, "batch_id", "left").where("n_applied is null or n_lines > n_applied").drop("n_applied")
+        pending = pending.join(log.read("applied"), ["batch_id", "n_lines", "lines"], "left_anti")
     if max_batches is not None:
         pending = pending.orderBy("batch_id").limit(max_batches)
     folder = log.new_folder()

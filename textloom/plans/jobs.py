@@ -14,12 +14,16 @@ from pyspark.sql import types as T
 
 from textloom.functions import text as tx
 from textloom.functions.arrays import posexplode_rows
+from textloom.operators import fusion
 from textloom.operators import graph as g
 from textloom.operators import layout as lay
 from textloom.operators import mentions as mn
 from textloom.operators import coref as cr
+from textloom.operators import relations as rel
+from textloom.operators.importance import vertex_importance
 from textloom.plans import english
 from textloom.plans.corpus import current_corpus
+from textloom.plans.graph import normalize_name
 from textloom.sources import sinks
 from textloom.sources.corpus import current_documents, latest_deliveries, quarantined_deliveries
 from textloom.sources.csv_files import edge_lists_from_bodies, read_edge_files, read_triple_files, triples_from_bodies
@@ -231,6 +235,41 @@ def triple_folder_job(spark: SparkSession, folder: str, graph_dir: str, header:
     return replace_graph(spark, records, graph_dir, rejects, strip_bom=False)
 
 
+def english_graph_job(spark: SparkSession, data_dir: str, run_dir: str) -> tuple[dict, DataFrame]:
+    """English texts to a stored graph: names, pronouns, relations, the triples as CSV files, and the graph built from them.
+
+    Returns a report and the distinct relations with how often they were found.
+    """
+    lk = load_lookups(spark, data_dir)
+    relations = rel.count_relations(rel.extract_relations(english.annotated_documents(spark, data_dir, lk=lk), lk))
+    sinks.write_parquet(relations, f"{run_dir}/relations", deliveries(spark, data_dir))
+    relations = spark.read.parquet(f"{run_dir}/relations")
+    relations.select("source", "target", "edge").write.csv(f"{run_dir}/triples", escape='"')
+    report, _ = replace_graph(spark, relations.select("source", "target", "edge"), f"{run_dir}/graph", strip_bom=False)
+    return report, relations
+
+
+def importance_job(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """Importance of every vertex of the triple multigraph: name, importance."""
+    sinks.write_parquet(g.multigraph_edges(triples(spark, data_dir)).select("src", "dst"), f"{run_dir}/edges")
+    edges = spark.read.parquet(f"{run_dir}/edges")
+    return vertex_importance(spark, g.multigraph_vertices(edges), edges, run_dir)
+
+
+def merged_graph_job(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """The triple multigraph with one vertex for all spellings of a name.
+
+    Writes ``spellings`` (each replaced spelling with its new name), ``edges`` and ``vertices``, and returns the edges.
+    """
+    edges = g.multigraph_edges(triples(spark, data_dir)).where("edge is not null").select("src", "edge", "dst")
+    sinks.write_parquet(fusion.choose_spellings(edges, normalize_name), f"{run_dir}/names")
+    names = spark.read.parquet(f"{run_dir}/names")
+    sinks.write_parquet(names.where("name != entity").select("name", "entity"), f"{run_dir}/spellings")
+    sinks.write_parquet(fusion.merge_names(edges, names, normalize_name), f"{run_dir}/edges")
+    sinks.write_parquet(names.select(F.col("entity").alias("name")).distinct(), f"{run_dir}/vertices")
+    return spark.read.parquet(f"{run_dir}/edges")
+
+
 # ------------------------------------------------------------------ layout
 
 

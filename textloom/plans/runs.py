@@ -154,3 +154,16 @@ def neural_coreference_clusters(spark: SparkSession, data_dir: str) -> DataFrame
 
     _, clusters = pretrained.neural_coref_job(spark, data_dir, new_run_dir(spark, "neural_coref"))
     return clusters
+
+
+def english_text_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, relations = jobs.english_graph_job(spark, data_dir, new_run_dir(spark, "english_graph"))
+    return relations
+
+
+def entity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.importance_job(spark, data_dir, new_run_dir(spark, "importance"))
+
+
+def merged_name_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.merged_graph_job(spark, data_dir, new_run_dir(spark, "merged_names"))

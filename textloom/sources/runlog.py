@@ -50,3 +50,13 @@ class RunLog:
     def read_last(self, table: str) -> DataFrame:
         """The rows that the last finished run wrote to ``table``."""
         return self.spark.read.parquet(f"{self.root}/{self.runs()[-1].folder}/{table}")
+
+
+def epoch_key(spark: SparkSession, epoch_id: int) -> str:
+    """Key of a micro-batch, to be called while it is processed.
+
+    It names the streaming query too, which keeps its id over restarts from one
+    checkpoint; epochs of another stream into the same tables are runs of their own.
+    """
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"epoch-{query}-{epoch_id}"

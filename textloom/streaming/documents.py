@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textloom.functions import text as tx
 from textloom.sources.corpus import latest_deliveries, quarantined_deliveries
-from textloom.sources.runlog import RunLog
+from textloom.sources.runlog import RunLog, epoch_key
 
 VERSION = ("fetched_at", "body_md5")
 #: Turns documents (doc_id, text, lang and the named columns) into rows with doc_id and those columns.
@@ -34,7 +34,7 @@ Derive = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, out_dir: str, derive: Derive) -> None:
     """Process one micro-batch of deliveries (see the module docstring)."""
-    log, key = RunLog(spark, out_dir), f"epoch-{epoch_id}"
+    log, key = RunLog(spark, out_dir), epoch_key(spark, epoch_id)
     if log.has(key):
         return
     folder = log.new_folder()

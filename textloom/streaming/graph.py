@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from textloom.plans.incremental import write_graph_part
-from textloom.sources.runlog import RunLog
+from textloom.sources.runlog import RunLog, epoch_key
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, graph_dir: str) -> None:
-    log, key = RunLog(spark, graph_dir), f"epoch-{epoch_id}"
+    log, key = RunLog(spark, graph_dir), epoch_key(spark, epoch_id)
     if not log.has(key):
         folder = log.new_folder()
         write_graph_part(batch, folder)
