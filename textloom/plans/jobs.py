@@ -8,7 +8,7 @@ result read back from what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,13 +83,19 @@ def _write_sentence_files(spark: SparkSession, texts: DataFrame, key: str, quara
     return report, table
 
 
+def file_name(path: Column) -> Column:
+    return F.element_at(F.split(path, "/"), -1)
+
+
 def text_folder_job(spark: SparkSession, folder: str, out_dir: str) -> tuple[dict, DataFrame]:
     """A folder of text files to CR-ended sentence files, in order of the files' paths.
 
-    Files may have any name; those that are not UTF-8 are listed in ``quarantine``.
+    Files may have any name; those that are not UTF-8 are listed in ``quarantine``. Returns
+    a report and path, sent_id, sentence and file, the file's name without folders.
     """
     files = read_text(spark, folder)
-    return _write_sentence_files(spark, files.filter("valid"), "path", rejected_files(files), out_dir, files)
+    report, table = _write_sentence_files(spark, files.filter("valid"), "path", rejected_files(files), out_dir, files)
+    return report, table.withColumn("file", file_name(F.col("path")))
 
 
 def sentence_files_job(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[dict, DataFrame]:
@@ -321,6 +327,22 @@ def edge_folder_layout_job(spark: SparkSession, folder: str, run_dir: str, round
     return _edge_rows_layout(spark, read_edge_files(spark, folder), ["src", "dst"], run_dir, rounds)
 
 
+def placed_edges_job(spark: SparkSession, folder: str, run_dir: str, rounds: int = lay.DEFAULT_ROUNDS) -> tuple[dict, DataFrame]:
+    """A folder of edge-list CSV files to the place of every edge in the plane.
+
+    Returns a report (the first five edges, and how many records lack an end) and one row for each edge: file,
+    record_no, source, target, edge, weight, since, and source_x, source_y, target_x and target_y.
+    Records without an end are listed in ``skipped`` with file and record_no.
+    """
+    files = read_text(spark, folder).where("valid").select(file_name(F.col("path")).alias("file_id"), F.col("text").alias("body"), "path")
+    rows = edge_lists_from_bodies(files, "").withColumnRenamed("file_id", "file")
+    report, _ = _edge_rows_layout(spark, rows, ["file", "record_no"], run_dir, rounds)
+    placed, layout = spark.read.parquet(f"{run_dir}/edges"), spark.read.parquet(f"{run_dir}/layout")
+    for end, name in (("src", "source"), ("dst", "target")):
+        placed = placed.join(layout.select(F.col("name").alias(end), F.col("x").alias(f"{name}_x"), F.col("y").alias(f"{name}_y")), end)
+    return report, placed.select("file", "record_no", F.col("src").alias("source"), F.col("dst").alias("target"), "edge", "weight", "since", "source_x", "source_y", "target_x", "target_y")
+
+
 def current_documents_view(state: DataFrame) -> DataFrame:
     """The contract view of a document state table: valid current documents only."""
     return state.filter(F.col("body").isNotNull() & tx.valid_utf8(F.col("body"))).select(

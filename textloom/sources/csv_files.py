@@ -67,15 +67,15 @@ def edge_lists_from_bodies(files: DataFrame, prefix: str = EDGE_LISTS_PREFIX) ->
 def read_triple_files(spark: SparkSession, path: str, header: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read triple CSV files from ``path``: (triples, rejects), each with file, source, target, edge.
 
-    Fields are read by position. An empty field is ''; rows with fewer than three fields
+    Rejects also have record_no, counted from 1. Fields are read by position. An empty field is ''; rows with fewer than three fields
     are rejects. With ``header`` the first record of each file is left out.
     """
     files = read_text(spark, path).select(F.col("path").alias("file_id"), F.col("text").alias("body"), "path")
     rows = triples_from_bodies(files, "")
     if header:
         rows = rows.filter(F.col("record_no") > 1)
-    named = rows.select(F.col("file_id").alias("file"), "source", "target", "edge", "rejected")
-    return named.filter(~F.col("rejected")).drop("rejected"), named.filter("rejected").drop("rejected")
+    named = rows.select(F.col("file_id").alias("file"), "record_no", "source", "target", "edge", "rejected")
+    return named.filter(~F.col("rejected")).drop("rejected", "record_no"), named.filter("rejected").drop("rejected")
 
 
 def read_edge_files(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
