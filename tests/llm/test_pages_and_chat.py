@@ -58,3 +58,35 @@ def test_branches_that_a_site_repeats_are_removed(spark):
     texts = {r.page_id: r.text for r in sitestyle.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert texts[3] == "Story 3 of day 3."
     assert texts[50] == "Call us now.\nStory 1 of day 1." and texts[51].startswith("Call us") and texts[52] == ""
+
+
+def test_an_article_keeps_its_tables_paragraphs_and_sources():
+    article = '<article><h2>Pensions</h2><table class="social-security"><tr><td>1.5</td></tr></table><p class="share">Each share fell.</p>{}</article>'
+    noise = '<div class="share-buttons">Send</div><ol class="comment-list"><li>First!</li></ol><p class="ad">Buy</p>'
+    assert sitestyle.main_text(article.format(noise)) == "Pensions\n1.5\nEach share fell."
+
+
+def test_a_teaser_is_not_the_story():
+    page = '<body><div class="story"><p>The story of the day is long, and it goes on.</p></div><article>Teaser</article></body>'
+    assert sitestyle.main_text(page) == "The story of the day is long, and it goes on.\nTeaser"
+
+
+def test_linked_parts_of_an_article_stay(spark):
+    def page(i: int, parts: int) -> str:
+        linked = "".join(f'<section class="source"><a href="/{j}">Source {j} of story {i}</a></section>' for j in range(parts))
+        return f'<body><article><p>Story {i} of day {i}.</p>{linked}</article></body>'
+
+    rows = [(i, f"http://many.example/{i}", page(i, 1)) for i in range(12)] + [(20, "http://one.example/", page(20, 9))]
+    texts = {r.page_id: r.text for r in sitestyle.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[3] == "Story 3 of day 3.\nSource 0 of story 3"
+    assert texts[20].count("\n") == 9
+    # a site of one page has no branches to compare, also outside of articles
+    lone = page(1, 9).replace("article", "div")
+    assert sitestyle.extract_pages(spark.createDataFrame([(1, "http://h.example/", lone)], "page_id long, url string, html string")).first().text.count("\n") == 9
+
+
+def test_no_pages_and_very_long_pages(spark):
+    long = "<article>" + "<p>A few words here.</p>" * 50_000 + "</article>"
+    pages = spark.createDataFrame([(1, "http://h.example/", long), (1, "http://h.example/", long)], "page_id long, url string, html string")
+    assert [r.n_chars for r in sitestyle.extract_pages(pages).collect()] == [50_000 * 18 - 1] * 2
+    assert sitestyle.extract_pages(pages.limit(0)).isEmpty()

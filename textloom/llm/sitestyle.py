@@ -4,7 +4,8 @@ The trees of a host's pages are laid over one another. A branch whose contents
 and layout hardly vary between its pages, or which is mostly links, has little
 importance and is removed from each page, besides what its tag or class marks
 as menu, notice, advert and the like. A class alone does not remove what holds
-the page's article or most of its text.
+the page's article or most of its text. Inside an article, links are no reason to
+remove a branch, and a class must name nothing but noise.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ NOISE_WORDS = frozenset(
     "cookie cookies consent gdpr notice banner popup modal overlay newsletter subscribe signup comment comments disqus replies "
     "share sharing social related recommended widget toolbar pagination footer masthead".split()
 )
+#: Words that can stand beside those in the class of something that is no main text, as in "comment-list".
+PART_WORDS = frozenset("area articles bar block body box button buttons container form group icons inner item items links list outer panel posts row section slot stories thread unit wrap wrapper".split())
+#: Words that do not mark an article's paragraphs, tables and the like, which may well be about them.
+TOPIC_WORDS = frozenset("banner menu navigation promotion related share sharing social".split())
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 table tbody thead tr td th li dt dd blockquote pre span b i em strong".split())
+#: Share of a page's text outside links that its articles must have to be taken for its main text.
+ARTICLE_SHARE = 1 / 3
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
@@ -52,12 +60,24 @@ class _Element:
         self.chars = self.link_chars = 0
 
 
+def _marks_noise(tag: str, names: str, in_article: bool) -> bool:
+    """Whether an element's class and id mark it as something else than main text."""
+    if not in_article:
+        return bool(_name_words(names) & NOISE_WORDS)
+    marks = NOISE_WORDS - TOPIC_WORDS if tag in TEXT_TAGS else NOISE_WORDS
+    return any(words & marks and words <= NOISE_WORDS | PART_WORDS for words in map(_name_words, names.split()))
+
+
+def _name_words(names: str) -> set[str]:
+    return set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower()))
+
+
 class PageReader(HTMLParser):
     """Reads a page into text blocks and branches, with unclosed and stray tags as they come.
 
-    ``blocks`` has [text, whether it is in an article, whether in main], and
-    ``branches`` a tuple (path, first block, end block, layout, share of link text) for each
-    element that a style tree can remove. Elements in ``dropped`` paths are left out.
+    ``blocks`` has [text, whether it is in an article, whether in main, characters outside links], and
+    ``branches`` a tuple (path, first block, end block, layout, share of link text,
+    which is 0 inside an article) for each element that a style tree can remove. Elements in ``dropped`` paths are left out.
     Elements whose number is in ``spared`` are not removed for their class or id.
     """
 
@@ -70,6 +90,7 @@ class PageReader(HTMLParser):
         self.blocks: list[list] = []
         self.branches: list[tuple[int, int, int, str, float]] = []
         self.parts: list[str] = []
+        self.unlinked = 0
         self.within = {"article": 0, "main": 0, "a": 0}
 
     def read(self, html: str) -> PageReader:
@@ -89,7 +110,8 @@ class PageReader(HTMLParser):
         text = " ".join("".join(self.parts).split())
         self.parts.clear()
         if text:
-            self.blocks.append([text, self.within["article"] > 0, self.within["main"] > 0])
+            self.blocks.append([text, self.within["article"] > 0, self.within["main"] > 0, self.unlinked])
+        self.unlinked = 0
 
     def _pop(self) -> None:
         element = self.open.pop()
@@ -98,7 +120,8 @@ class PageReader(HTMLParser):
         if element.tag in self.within:
             self.within[element.tag] -= 1
         if element.tag in BRANCH_TAGS and not element.noise and len(self.blocks) > element.first_block:
-            self.branches.append((path_hash(element.path), element.first_block, len(self.blocks), " ".join(element.children), element.link_chars / max(element.chars, 1)))
+            links = 0.0 if self.within["article"] else element.link_chars / max(element.chars, 1)
+            self.branches.append((path_hash(element.path), element.first_block, len(self.blocks), " ".join(element.children), links))
         parent = self.open[-1]
         parent.chars += element.chars
         parent.link_chars += element.link_chars
@@ -127,10 +150,10 @@ class PageReader(HTMLParser):
         parent = self.open[-1]
         parent.children.append(tag)
         named = " ".join(v for k, v in attrs if k in ("class", "id") and v)
-        words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower()))
+        words = _name_words(named)
         in_article = self.within["article"] or self.within["main"]
         hidden = parent.hidden or tag in NOISE_TAGS or (tag == "header" and not in_article)
-        marked = tag not in ("html", "body", "article", "main") and bool(words & NOISE_WORDS)
+        marked = tag not in ("html", "body", "article", "main") and _marks_noise(tag, named, self.within["article"] > 0)
         self.started += 1
         noise = parent.noise or hidden or (marked and self.started not in self.spared)
         path = f"{parent.path}/{tag}.{'.'.join(sorted(words))}"
@@ -152,6 +175,7 @@ class PageReader(HTMLParser):
             element.plain += len(data.strip())
         if not element.noise:
             self.parts.append(data)
+            self.unlinked += 0 if self.within["a"] else len(data.strip())
             element.chars += len(data)
             element.link_chars += len(data) * (self.within["a"] > 0)
 
@@ -168,17 +192,23 @@ def read_page(html: str | None, dropped: frozenset[int] = frozenset()) -> PageRe
 
 
 def main_text(html: str | None, dropped: frozenset[int] = frozenset()) -> str:
-    """Text of the page's articles, or of its main element, or of all that is left; one line per block."""
+    """Text of the page's articles, or of its main element, or of all that is left; one line per block.
+
+    Articles that have only a small part of the text, such as teasers beside a story, are not chosen.
+    """
     blocks = read_page(html, dropped).blocks
-    for place in (1, 2):
-        if any(b[place] for b in blocks):
-            blocks = [b for b in blocks if b[place]]
-            break
-    return "\n".join(b[0] for b in blocks)
+    inside = [b for b in blocks if b[2]] or blocks
+    articles = [b for b in blocks if b[1]]
+    if articles and sum(b[3] for b in articles) >= ARTICLE_SHARE * sum(b[3] for b in inside):
+        inside = articles
+    return "\n".join(b[0] for b in inside)
 
 
 def _branch_features(pages: DataFrame) -> DataFrame:
-    """(host, path, page, kind, value, links): content and layout of each page's branches, as hashes."""
+    """(host, path, page, kind, value, links, first): content and layout of each page's branches, as hashes.
+
+    ``first`` is 1 for one branch of each path in a page and 0 for its others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,14 +216,17 @@ def _branch_features(pages: DataFrame) -> DataFrame:
             for host, html in zip(batch["host"].to_pylist(), batch["html"]):
                 page = read_page(html.as_py())
                 whole = path_hash("\n".join(b[0] for b in page.blocks))
+                seen: set[int] = set()
                 for path, start, end, layout, links in page.branches:
-                    rows.append((host, path, whole, "content", path_hash("\n".join(b[0] for b in page.blocks[start:end])), links))
-                    rows.append((host, path, whole, "layout", path_hash(layout), links))
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.float64())
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 6, kinds)], ["host", "path", "page", "kind", "value", "links"])
+                    first = int(path not in seen)
+                    seen.add(path)
+                    rows.append((host, path, whole, "content", path_hash("\n".join(b[0] for b in page.blocks[start:end])), links, first))
+                    rows.append((host, path, whole, "layout", path_hash(layout), links, first))
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.float64(), pa.int64())
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 7, kinds)], ["host", "path", "page", "kind", "value", "links", "first"])
 
     known = pages.where("host is not null and html is not null").select("host", "html")
-    return known.mapInArrow(run, "host string, path long, page long, kind string, value long, links double")
+    return known.mapInArrow(run, "host string, path long, page long, kind string, value long, links double, first long")
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
@@ -203,11 +236,11 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
     host's different pages, from 0 (always the same) to 1 (never), times the
     share of its text outside links.
     """
-    features = _branch_features(pages).groupBy("host", "path", "kind", "value", "page").agg(F.avg("links").alias("links"))
-    values = features.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"), F.sum("links").alias("links"))
-    kinds = values.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("spread"), F.sum("links").alias("links"))
-    entropy = F.when(F.col("pages") > 1, 1 - F.col("spread") / F.col("pages") / F.ln("pages")).otherwise(1.0)
-    branches = kinds.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max(F.when(F.col("kind") == "content", entropy)).alias("content"), F.avg(entropy).alias("mean"), F.max(F.col("links") / F.col("pages")).alias("links"))
+    features = _branch_features(pages).groupBy("host", "path", "kind", "value", "page").agg(F.avg("links").alias("links"), F.max("first").alias("first"))
+    values = features.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n"), F.sum("links").alias("links"), F.sum("first").alias("first"))
+    kinds = values.groupBy("host", "path", "kind").agg(F.sum("first").alias("pages"), F.sum("n").alias("found"), F.sum(F.col("n") * F.ln("n")).alias("spread"), F.sum("links").alias("links"))
+    entropy = F.when(F.col("found") > 1, 1 - F.col("spread") / F.col("found") / F.ln("found")).otherwise(1.0)
+    branches = kinds.groupBy("host", "path").agg(F.max("pages").alias("pages"), F.max(F.when(F.col("kind") == "content", entropy)).alias("content"), F.avg(entropy).alias("mean"), F.max(F.col("links") / F.col("found")).alias("links"))
     # contents that vary matter however fixed the layout is
     low = branches.where((F.col("pages") >= MIN_PAGES) & (F.greatest("content", "mean") * (1 - F.col("links")) < MIN_IMPORTANCE))
     return low.groupBy("host").agg(F.collect_set("path").alias("dropped"))
