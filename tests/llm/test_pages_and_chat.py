@@ -69,6 +69,7 @@ def test_an_article_keeps_its_tables_paragraphs_and_sources():
 def test_a_teaser_is_not_the_story():
     page = '<body><div class="story"><p>The story of the day is long, and it goes on.</p></div><article>Teaser</article></body>'
     assert sitestyle.main_text(page) == "The story of the day is long, and it goes on.\nTeaser"
+    assert sitestyle.main_text('<div class="ad">A long advert for many things.</div><article>Short.</article>') == "Short."
 
 
 def test_linked_parts_of_an_article_stay(spark):

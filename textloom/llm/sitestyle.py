@@ -35,7 +35,7 @@ PART_WORDS = frozenset("area articles bar block body box button buttons containe
 TOPIC_WORDS = frozenset("banner menu navigation promotion related share sharing social".split())
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 table tbody thead tr td th li dt dd blockquote pre span b i em strong".split())
 #: Share of a page's text outside links that its articles must have to be taken for its main text.
-ARTICLE_SHARE = 1 / 3
+ARTICLE_SHARE = 0.2
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section "
     "summary table tbody td tfoot th thead tr ul".split()
@@ -50,11 +50,11 @@ MIN_PAGES, MIN_IMPORTANCE = 8, 0.2
 
 
 class _Element:
-    __slots__ = ("tag", "path", "noise", "first_block", "children", "chars", "link_chars", "number", "hidden", "marked", "plain", "article", "main")
+    __slots__ = ("tag", "path", "noise", "first_block", "children", "chars", "link_chars", "number", "hidden", "marked", "sure", "plain", "article", "main")
 
-    def __init__(self, tag: str, path: str, noise: bool, first_block: int, number: int = 0, hidden: bool = False, marked: bool = False):
+    def __init__(self, tag: str, path: str, noise: bool, first_block: int, number: int = 0, hidden: bool = False, marked: bool = False, sure: bool = False):
         self.tag, self.path, self.noise, self.first_block = tag, path, noise, first_block
-        self.number, self.hidden, self.marked = number, hidden, marked
+        self.number, self.hidden, self.marked, self.sure = number, hidden, marked, sure
         self.plain, self.article, self.main = 0, (0, 0), False
         self.children: list[str] = []
         self.chars = self.link_chars = 0
@@ -102,9 +102,13 @@ class PageReader(HTMLParser):
         return self
 
     def wrappers(self) -> frozenset[int]:
-        """Numbers of the elements marked by class or id that hold the main element, the largest article or most text outside links."""
+        """Numbers of the elements marked by class or id that hold the main element, the largest article or most text outside links.
+
+        On a page with an article, much text does not save what its class names an advert or the like and nothing else.
+        """
         page = self.open[0]
-        return frozenset(e.number for e in self.marked if e.main or e.article == page.article != (0, 0) or 2 * e.plain > page.plain)
+        has_article = page.article != (0, 0)
+        return frozenset(e.number for e in self.marked if e.main or has_article and e.article == page.article or 2 * e.plain > page.plain and not (has_article and e.sure))
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -160,7 +164,7 @@ class PageReader(HTMLParser):
         noise = noise or (tag in BRANCH_TAGS and bool(self.dropped) and path_hash(path) in self.dropped)
         if tag in self.within:
             self.within[tag] += 1
-        self.open.append(_Element(tag, path, noise, len(self.blocks), self.started, hidden, marked))
+        self.open.append(_Element(tag, path, noise, len(self.blocks), self.started, hidden, marked, marked and _marks_noise(tag, named, True)))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
