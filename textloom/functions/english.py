@@ -52,13 +52,12 @@ def english_sentences(text: Column, lk: Lookups) -> Column:
     contains); joining with spaces and splitting at the line feeds yields
     the sentences, the trailing empty piece being dropped.
     """
-    abbrs = lkp.abbreviation_array(lk)
 
     def cut(ws: Column) -> Column:
         last = F.size(ws) - 1
 
         def mark(w: Column, i: Column) -> Column:
-            ends = (w.rlike(SENTENCE_END) & ~F.array_contains(abbrs, F.lower(w))) | (i == last)
+            ends = (w.rlike(SENTENCE_END) & ~lkp.is_abbreviation(lk, F.lower(w))) | (i == last)
             return F.when(ends, F.concat(w, F.lit("\n"))).otherwise(w)
 
         pieces = F.split(F.array_join(F.transform(ws, mark), " "), "\n ?", -1)
@@ -71,14 +70,18 @@ def tokens(sentence: Column) -> Column:
     return F.regexp_extract_all(sentence, F.lit(TOKEN), 0)
 
 
-def tag(token: Column, lk: Lookups) -> Column:
-    shape = (
+def shape_tag(token: Column) -> Column:
+    """The tag of a token that the lexicon does not have."""
+    return (
         F.when(token.rlike(ASCII_DIGITS), F.lit("CD"))
         .when(token.rlike(UPPER_INITIAL), F.lit("NNP"))
         .when(token.rlike(LETTER_OR_DIGIT_INITIAL), F.lit("NN"))
         .otherwise(F.lit("PUNCT"))
     )
-    return F.coalesce(F.try_element_at(lkp.lexicon_map(lk), F.lower(token)), shape)
+
+
+def tag(token: Column, lk: Lookups) -> Column:
+    return F.coalesce(lkp.lexicon_tag(lk, F.lower(token)), shape_tag(token))
 
 
 def tags(toks: Column, lk: Lookups) -> Column:
@@ -119,12 +122,12 @@ def mention_spans(toks: Column, pos: Column) -> Column:
 
 
 def label_of(name: Column, lk: Lookups) -> Column:
-    return F.coalesce(F.try_element_at(lkp.label_map(lk), F.lower(name)), F.lit(DEFAULT_LABEL))
+    return F.coalesce(lkp.gazetteer_label(lk, F.lower(name)), F.lit(DEFAULT_LABEL))
 
 
 def agreement_of(name: Column, lk: Lookups) -> Column:
     """Gazetteer agreement (M, F, N, PL) of a name, null when unknown."""
-    return F.try_element_at(lkp.agreement_map(lk), F.lower(name))
+    return lkp.gazetteer_agreement(lk, F.lower(name))
 
 
 def labelled_mentions(toks: Column, pos: Column, lk: Lookups) -> Column:

@@ -7,6 +7,8 @@ projection with no shuffle and no Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ WHITESPACE = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same characters one by one.
+WHITESPACE_CHARS = "".join(c for c in map(chr, range(0x3001)) if re.fullmatch(r"\s", c))
+
 # A line ends at CRLF, a bare CR or a bare LF.
 LINE_BREAK = r"\r\n|\r|\n"
 
@@ -59,7 +64,7 @@ def terminated_pattern(terminators: str = DEFAULT_TERMINATORS) -> str:
 
 def strip_ws(c: Column) -> Column:
     """Remove white space (as in ``WHITESPACE``) from both ends of a string."""
-    return F.regexp_replace(c, rf"\A{WHITESPACE}++|(?<!{WHITESPACE}){WHITESPACE}++\z", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column) -> Column:

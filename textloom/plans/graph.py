@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textloom.functions.text import WHITESPACE, strip_ws
 from textloom.operators import graph as g
 from textloom.operators.ranking import running_aggregate
-from textloom.sources.lookups import label_map, load_lookups
+from textloom.sources.lookups import gazetteer_label, load_lookups
 from textloom.sources.tables import triples
 
 
@@ -308,18 +308,19 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def relation_pairs_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relation types between gazetteer entity kinds (UNKNOWN for other names)."""
-    labels = label_map(load_lookups(spark, data_dir))
-
-    def label_of(c):
-        return F.coalesce(F.try_element_at(labels, F.lower(c)), F.lit("UNKNOWN"))
-
+    lk = load_lookups(spark, data_dir)
+    rows = triples(spark, data_dir).filter(F.col("edge").isNotNull()).select("source", "edge", "target")
+    for end in ("source", "target"):
+        if lk.gazetteer_table is None:
+            rows = rows.withColumn(f"{end}_label", gazetteer_label(lk, F.lower(end)))
+        else:
+            labels = lk.gazetteer_table.select(F.col("name").alias(f"{end}_name"), F.col("label").alias(f"{end}_label"))
+            rows = rows.join(labels, F.lower(end) == F.col(f"{end}_name"), "left")
     return (
-        triples(spark, data_dir)
-        .filter(F.col("edge").isNotNull())
-        .select(
-            label_of(F.col("source")).alias("source_label"),
+        rows.select(
+            F.coalesce("source_label", F.lit("UNKNOWN")).alias("source_label"),
             "edge",
-            label_of(F.col("target")).alias("target_label"),
+            F.coalesce("target_label", F.lit("UNKNOWN")).alias("target_label"),
             F.struct("source", "target").alias("_pair"),
         )
         .groupBy("source_label", "edge", "target_label")
