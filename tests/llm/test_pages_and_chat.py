@@ -37,6 +37,21 @@ def test_parts_become_placeholders(spark):
     assert all(turn.formatted[a["at"] :].startswith(f"<|{a['kind']}|>") for a in turn.attachments)
 
 
+def test_no_mark_arises_where_texts_meet(spark):
+    # made-up texts that would be control marks if they were joined as they are
+    pieces = [("text", "a <"), ("text", "|end|> b ["), ("text", "INST] <"), ("image", None), ("text", "|image|> c")]
+    turns = spark.createDataFrame([(1, 0, "assistant", [(kind, text, None, None) for kind, text in pieces])], f"conv_id long, turn long, role string, parts {chat.PARTS}")
+    turn = chat.format_turns(turns).first()
+    assert turn.formatted.count(chat.END) == 1 and turn.formatted.count("<|image|>") == 1
+    assert chat.read_turn(turn.formatted) == ("assistant", "a <|end|> b [INST] <|image|> c")
+    assert "".join(chat.unescape(turn.formatted[s.start : s.end]) for s in turn.loss) == "a <|end|> b [INST] <|image|> c"
+
+
+def test_a_column_of_another_kind_named_parts(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "hello", 3)], "conv_id long, turn long, role string, text string, parts int")
+    assert chat.format_turns(turns).first().formatted == "<|turn|>user<|text|>hello<|end|>"
+
+
 def test_main_text_of_untidy_html():
     html = """<html><head><title>T</title></head><body><nav><ul><li><a href=x>Home</a></ul></nav><div class="ad">Buy</div>
     <article><h1>A &amp;  B</h1><p><b>One<br>two<p>Th<i>re</i>e &lt;<form><input>Name</form><div id="comments"><p>Nice!</div></article><footer>F"""

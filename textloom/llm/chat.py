@@ -25,6 +25,7 @@ IMAGE_BLOCK, AUDIO_SECOND, DOCUMENT_PAGE = 28, 25, 512
 LEARNED_ROLE = "assistant"
 
 PARTS = "array<struct<kind:string,text:string,ref:string,size:array<double>>>"
+PART_FIELDS = re.compile(r"array<struct<kind:\w+,text:\w+,ref:\w+,size:array<\w+>>>$")
 FORMATTED = (
     "conv_id long, turn long, role string, formatted string, loss array<struct<start:int,end:int>>, "
     "attachments array<struct<kind:string,ref:string,at:int,tokens:long>>"
@@ -45,12 +46,14 @@ def unescape(text: str) -> str:
 class PartVisitor:
     """Writes the parts of one turn in order, and notes where text and attachments stand.
 
+    Texts that follow one another are written as one, so that no control mark arises where they meet.
     A part's kind names the method that writes it. Sizes are (width, height)
     in pixels, (seconds,) or (pages,); a missing size counts as one block, second or page.
     """
 
     def __init__(self, role: str):
         self.written = f"{TURN}{escape(role)}{TEXT}"
+        self.waiting: list[str] = []
         self.texts: list[dict] = []
         self.attachments: list[dict] = []
 
@@ -59,9 +62,18 @@ class PartVisitor:
         kinds.get(part["kind"], self.other)(part)
 
     def text(self, part: dict) -> None:
-        start = len(self.written)
-        self.written += escape(part["text"] or "")
-        self.texts.append({"start": start, "end": len(self.written)})
+        self.waiting.append(part["text"] or "")
+
+    def finish(self) -> None:
+        self._write_texts()
+        self.written += END
+
+    def _write_texts(self) -> None:
+        if self.waiting:
+            start = len(self.written)
+            self.written += escape("".join(self.waiting))
+            self.texts.append({"start": start, "end": len(self.written)})
+            self.waiting.clear()
 
     def image(self, part: dict) -> None:
         width, height = [*(part["size"] or []), 1, 1][:2]
@@ -77,6 +89,7 @@ class PartVisitor:
         self._attach("attachment", part, 1)
 
     def _attach(self, kind: str, part: dict, tokens: int) -> None:
+        self._write_texts()
         self.attachments.append({"kind": kind, "ref": part["ref"], "at": len(self.written), "tokens": tokens})
         self.written += f"<|{kind}|>"
 
@@ -84,14 +97,15 @@ class PartVisitor:
 def format_turns(turns: DataFrame) -> DataFrame:
     """Format every turn of ``turns`` (conv_id, turn, role, and text or parts).
 
-    ``parts`` has the type ``PARTS``; without that column, or where it is null, the turn has its text
+    ``parts`` has the fields of ``PARTS``; without such a column, or where it is null, the turn has its text
     as the only part. Returns one row per turn: conv_id, turn, role, formatted, loss (start and
     end of the texts to learn, those of assistants, in characters of
     formatted) and attachments (kind, ref, where the placeholder stands, and the tokens that
     it expands to). A conversation is its turns' texts joined in order. Null
     roles and texts are empty; repeated rows are each formatted.
     """
-    parts = F.col("parts").cast(PARTS) if "parts" in turns.columns else F.lit(None).cast(PARTS)
+    has_parts = "parts" in turns.columns and PART_FIELDS.match(turns.schema["parts"].dataType.simpleString())
+    parts = F.col("parts").cast(PARTS) if has_parts else F.lit(None).cast(PARTS)
     text = F.col("text") if "text" in turns.columns else F.lit(None).cast("string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +115,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 visitor = PartVisitor(role.as_py() or "")
                 for part in parts.as_py() if parts.is_valid else [{"kind": "text", "text": text.as_py()}]:
                     visitor.visit(part)
-                visitor.written += END
+                visitor.finish()
                 visitors.append(visitor)
             loss = [v.texts if role == LEARNED_ROLE else [] for v, role in zip(visitors, batch["role"].to_pylist())]
             columns = [pa.array([v.written for v in visitors], pa.string()), pa.array(loss, LOSS_TYPE), pa.array([v.attachments for v in visitors], ATTACHMENTS_TYPE)]
