@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from textloom.operators import coref as cr
 from textloom.operators import mentions as mn
-from textloom.sources.lookups import Lookups
+from textloom.plans import english
+from textloom.sources.lookups import Lookups, load_lookups
 
 # Small hand-made lookup tables for the cases below.
 LOOKUPS = Lookups(
@@ -141,3 +142,32 @@ def test_result_survives_repartitioning(spark, annotated):
     base = sorted(tuple(r) for r in cr.resolve_pronouns(annotated, LOOKUPS).collect())
     again = sorted(tuple(r) for r in cr.resolve_pronouns(annotated.repartition(3, F.col("doc_id")), LOOKUPS).collect())
     assert base == again
+
+
+def test_names_replace_pronouns(spark):
+    texts = [*TEXTS, (6, ""), (7, None), (8, 'Bob ran.  "He\tfell,"  (he said) -- his   leg!  She  left')]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_pronouns, r.n_replaced) for r in cr.replace_pronouns(mn.annotate(docs, LOOKUPS), LOOKUPS).collect()}
+    assert found[1] == ("Mary grows beans. The rabbits ate them, but John built Mary a fence. It holds. Mary paid John in soup.", 5, 3)
+    assert found[2] == ("In New York New York snowed. Bob slipped.", 1, 1)
+    assert found[4] == ("It rained. nobody came.", 1, 0)
+    assert found[6] == found[7] == ("", 0, 0)
+    assert found[8] == ('Bob ran. "Bob fell," (Bob said) -- Bob leg! She left', 4, 3)
+
+
+def test_replaced_texts_follow_the_resolutions(spark, sf001):
+    """Token by token in plain Python, from the resolved pronouns of the corpus."""
+    lk = load_lookups(spark, sf001)
+    annotated = english.annotated_documents(spark, sf001, lk=lk).cache()
+    names = {(r.doc_id, r.sent_id, r.tok_id): r.by_agreement for r in cr.resolve_pronouns(annotated, lk).collect()}
+    found = {r.doc_id: r for r in cr.replace_pronouns(annotated, lk).collect()}
+    for doc in annotated.collect():
+        words, n_replaced = [], 0
+        for i, s in enumerate(doc.sents):
+            for j, (token, tag) in enumerate(zip(s.tokens, s.tags)):
+                name = names.get((doc.doc_id, i, j)) if tag != "NNP" else None
+                n_replaced += name is not None
+                words.append(name or token)
+        assert "".join(found[doc.doc_id].text.split()) == "".join("".join(words).split())
+        assert found[doc.doc_id].n_replaced == n_replaced
+    assert sum(r.n_pronouns for r in found.values()) == len(names) > 0

@@ -180,6 +180,14 @@ def resolution_table_job(spark: SparkSession, data_dir: str, out_dir: str) -> tu
     return {"resolved": row["resolved"], "unresolved": row["unresolved"] or 0}, out
 
 
+def resolved_text_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Current English texts with names in place of pronouns, written as a table."""
+    lk = load_lookups(spark, data_dir)
+    texts = cr.replace_pronouns(english.annotated_documents(spark, data_dir, lk=lk), lk)
+    sinks.write_parquet(texts, f"{out_dir}/texts", deliveries(spark, data_dir))
+    return spark.read.parquet(f"{out_dir}/texts")
+
+
 def cluster_table_job(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[dict, DataFrame]:
     lk = load_lookups(spark, data_dir)
     clusters = cr.coref_clusters(english.annotated_documents(spark, data_dir, lk=lk), lk)

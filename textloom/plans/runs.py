@@ -90,9 +90,10 @@ def stream_sentences(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def stream_sentence_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sentence_segmentation(spark: SparkSession, data_dir: str, files_at_once: int = 1) -> DataFrame:
+    """Sentences of the current documents, from deliveries that arrive file by file in any order."""
     out_dir = new_run_dir(spark, "stream_sentences")
-    stream = stream_table(spark, data_dir, "corpus_docs")
+    stream = stream_table(spark, data_dir, "corpus_docs", files_at_once)
     doc_stream.start(spark, stream, out_dir, stream_sentences, f"{out_dir}/_checkpoint").awaitTermination()
     return doc_stream.current_rows(spark, out_dir).select("doc_id", "sent_id", "sentence")
 
@@ -161,6 +162,10 @@ def english_text_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations
 
 
+def resolved_english_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.resolved_text_job(spark, data_dir, new_run_dir(spark, "resolved_texts"))
+
+
 def entity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.importance_job(spark, data_dir, new_run_dir(spark, "importance"))
 

@@ -6,7 +6,7 @@ the latest delivery of each of its documents and adds, in one finished run
 
 - ``versions``: these deliveries, with the MD5 of the body;
 - ``rows``: what is derived from them (sentences, or mentions), with the
-  version key (doc_id, fetched_at and MD5);
+  version key (doc_id, fetched_at and MD5) and the run;
 - ``quarantine``: deliveries that cannot be read as text.
 
 So a micro-batch reads and writes no other documents than its own. A replayed
@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,10 +39,11 @@ def apply_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, out_dir: s
         return
     folder = log.new_folder()
     quarantined_deliveries(batch).write.parquet(f"{folder}/quarantine")
-    latest_deliveries(batch, ("lang",)).withColumn("body_md5", F.md5("body")).write.parquet(f"{folder}/versions")
+    run = F.lit(folder.rpartition("/")[2])
+    latest_deliveries(batch, ("lang",)).withColumn("body_md5", F.md5("body")).withColumn("run", run).write.parquet(f"{folder}/versions")
     versions = spark.read.parquet(f"{folder}/versions")
     readable = versions.filter(F.col("body").isNotNull() & tx.valid_utf8(F.col("body")))
-    derive(readable.select("doc_id", tx.decode_utf8(F.col("body")).alias("text"), "lang", *VERSION), VERSION).write.parquet(f"{folder}/rows")
+    derive(readable.select("doc_id", tx.decode_utf8(F.col("body")).alias("text"), "lang", *VERSION), VERSION).withColumn("run", run).write.parquet(f"{folder}/rows")
     log.finish(folder, key)
 
 
@@ -77,8 +78,17 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 
 def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Derived rows of the current version of every document (without the version key)."""
+    """Derived rows of the current version of every document (without the version key).
+
+    A delivery that came again in another micro-batch has rows in both runs; those of one run count.
+    """
     log = RunLog(spark, out_dir)
-    rows, current = log.read("rows"), current_versions(log.read("versions"))
-    same = [rows[c].eqNullSafe(current[c]) for c in ("doc_id", *VERSION)]
-    return rows.join(current, same, "left_semi").drop(*VERSION)
+    rows, versions = log.read("rows"), log.read("versions")
+    current = current_versions(versions)
+    runs = versions.groupBy("doc_id", *VERSION).agg(F.min("run").alias("run"))
+
+    def same(left: DataFrame, right: DataFrame, *more: str) -> list[Column]:
+        return [left[c].eqNullSafe(right[c]) for c in ("doc_id", *VERSION, *more)]
+
+    kept = runs.join(current, same(runs, current), "left_semi")
+    return rows.join(kept, same(rows, kept, "run"), "left_semi").drop(*VERSION, "run")
