@@ -1,22 +1,17 @@
-"""Licence notices in documents, found through an index of their rare words.
+"""Licence notices in documents, found through a positional index of rare words.
 
-The index lists at which position of which notice each word stands. All
-licence words of a document are looked up, and a notice is a candidate where
-several of them stand at the same distance from their places in it. Its key
-phrase must also be there word for word; that is checked while the text is at
-hand, so that no texts are stored or shuffled.
+How many documents hold each word of the notices' key phrases is counted first.
+The index then lists each notice under the rarest word of its key phrase, with the
+place of the second rarest. Only the rare words of a document are looked up. A
+notice is a candidate where the second word stands at the right distance, and
+counts if its whole key phrase is there.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textloom.llm.tables import keep
-
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a licence by themselves, and its label.
@@ -39,35 +34,41 @@ NOTICES = [
     ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
     ("cc-by-nd-4.0", "licensed under cc by nd 4 0", "cc by nd 4 0"),
+    ("bsd-3-clause", "bsd 3 clause license", "bsd 3 clause license"),
+    ("bsd-2-clause", "bsd 2 clause license", "bsd 2 clause license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
-#: Words of the notices that are too common to be indexed.
-COMMON = frozenset("a and any are as by for free in into is it of or the this to under use with without 0 2 3 4 v".split())
-#: Looked-up words that must agree on a notice's place.
-AGREEING = 2
+#: Short names that follow "SPDX-License-Identifier:" in source files, as words, and their labels.
+IDENTIFIERS = {
+    "gpl 2 0": "gpl-2.0", "gpl 3 0": "gpl-3.0", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "agpl 3 0": "agpl", "apache 2 0": "apache-2.0", "mit": "mit", "isc": "isc",
+    "bsd 2 clause": "bsd-2-clause", "bsd 3 clause": "bsd-3-clause", "mpl 2 0": "mpl-2.0", "cc by 4 0": "cc-by-4.0", "unlicense": "unlicense",
+}
 
 
-def _standing(phrase: list[str]) -> Column:
-    """Where ``phrase`` stands in ``words``, found from the places of its first indexed word."""
-    anchor = next(i for i, w in enumerate(phrase) if w not in COMMON)
-    order = sorted(range(len(phrase)), key=lambda i: i != anchor)
+def _wordings() -> list[tuple[str, list[str], list[str]]]:
+    """Label, words and key phrase of all that is searched for; the phrases of ``PHRASES`` come first."""
+    phrases = [(label, phrase, phrase) for phrase, label in PHRASES.items()]
+    identifiers = [(label, f"spdx license identifier {name}", f"license identifier {name}") for name, label in IDENTIFIERS.items()]
+    return [(label, text.split(), key.split()) for label, text, key in phrases + NOTICES + identifiers]
 
-    def here(place: Column) -> Column:
-        return F.coalesce(reduce(and_, (F.get("words", place + (i - anchor)) == phrase[i] for i in order)), F.lit(False))
 
-    return F.transform(F.filter("places", here), lambda place: place - anchor)
+def _strings(rows: list[list[str]]) -> Column:
+    return F.array(*(F.array(*map(F.lit, row)) for row in rows))
 
 
-def _key_places(notice: int, text: list[str], key: list[str]) -> Column:
-    """(notice, start, share) where the notice's key phrase stands; share is that of all its words in their places."""
-    offset = next(i for i in range(len(text)) if text[i : i + len(key)] == key)
+def _rare_words(words: DataFrame, keys: list[list[str]]) -> dict[str, list[tuple[int, int, str, int]]]:
+    """The index: under each notice's rarest key word its number, that word's place in the key phrase, the second rarest, and how far behind this stands.
 
-    def matched(place: Column) -> Column:
-        start = place - offset
-        share = sum(F.coalesce((F.get("words", start + i) == w).cast("int"), F.lit(0)) for i, w in enumerate(text)) / len(text)
-        return F.struct(F.lit(notice).alias("notice"), start.alias("start"), share.alias("share"))
-
-    return F.transform(_standing(key), matched)
+    Rarity is the number of documents with a word. Only the words of the key phrases are counted, so the result is small.
+    """
+    vocabulary = sorted({word for key in keys for word in key})
+    held = words.select(F.explode(F.array_distinct(F.filter("words", lambda w: w.isin(vocabulary)))).alias("word"))
+    holding = dict(held.groupBy("word").count().toLocalIterator())
+    index: dict[str, list[tuple[int, int, str, int]]] = {}
+    for notice, key in enumerate(keys):
+        first, second = sorted(range(len(key)), key=lambda i: (holding.get(key[i], 0), i))[:2]
+        index.setdefault(key[first], []).append((notice, first, key[second], second - first))
+    return index
 
 
 def scan_licences(documents: DataFrame) -> DataFrame:
@@ -81,33 +82,37 @@ def scan_licences(documents: DataFrame) -> DataFrame:
     (share of the best notice's words that stand in their places; 0 without one).
     A null text is empty. Repeated rows are each scanned.
     """
-    spark = documents.sparkSession
-    notices = [(i, label, text.split(), key.split()) for i, (label, text, key) in enumerate(NOTICES)]
-    postings = [(w, i, at) for i, _, words, _ in notices for at, w in enumerate(words) if w not in COMMON]
-    indexed = sorted({w for w, _, _ in postings})
-
-    words = F.filter(F.split(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), BETWEEN_WORDS), lambda w: w != "")
-    scanned = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
-    places = F.filter(F.transform("words", lambda w, i: F.when(w.isin(indexed), i)), lambda i: i.isNotNull())
-    scanned = scanned.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"), "words")
-    phrases = [_standing(p.split()).alias(f"p{i}") for i, p in enumerate(PHRASES)]
-    keys = F.concat(*(_key_places(i, text, key) for i, _, text, key in notices))
-    hits = F.transform("places", lambda i: F.struct(i.alias("place"), F.get("words", i).alias("word")))
-    scanned = scanned.select("row", "doc_id", "n_words", *phrases, keys.alias("keys"), hits.alias("hits"))
-    named = F.array_compact(F.array(*(F.when(F.size(f"p{i}") > 0, F.lit(label)) for i, label in enumerate(PHRASES.values()))))
-    base = F.concat(*(f"p{i}" for i in range(len(phrases))))
-    scanned = keep(scanned.select("row", "doc_id", "n_words", base.alias("base"), named.alias("base_found"), "keys", "hits"), "licences")
-
-    # only a document with a key phrase can have a notice
-    looked_up = scanned.where(F.size("keys") > 0).select("row", F.inline("hits"))
-    index = spark.createDataFrame(postings, "word string, notice int, at int")
-    candidates = looked_up.join(F.broadcast(index), "word").groupBy("row", "notice", (F.col("place") - F.col("at")).alias("start")).count().where(F.col("count") >= AGREEING)
-
-    names = F.array(*(F.lit(label) for label, _, _ in NOTICES))
-    verified = candidates.join(scanned.select("row", F.inline("keys")), ["row", "notice", "start"])
-    found = verified.groupBy("row").agg(F.collect_set(F.get(names, "notice")).alias("more"), F.max("share").alias("score"))
-    labels = F.array_union("base_found", F.coalesce("more", F.array().cast("array<string>")))
-    return scanned.drop("keys", "hits").join(found, "row", "left").select(
-        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base").cast("long").alias("first_word"), F.array_max("base").cast("long").alias("last_word"),
-        F.array_join(F.sort_array(F.array_distinct("base_found")), ",").alias("base_labels"), F.array_join(F.sort_array(labels), ",").alias("labels"), F.coalesce("score", F.lit(0.0)).alias("score"),
+    wordings = _wordings()
+    split = F.filter(F.split(F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER), BETWEEN_WORDS), lambda w: w != "")
+    words = documents.select("doc_id", split.alias("words"))
+    index = _rare_words(words, [key for _, _, key in wordings])
+    postings = F.create_map(*(c for word, rows in index.items() for c in (F.lit(word), F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(("notice", "at", "second", "gap"), row))) for row in rows)))))
+    keys, texts = _strings([key for _, _, key in wordings]), _strings([text for _, text, _ in wordings])
+    offsets = F.array(*(F.lit(next(i for i in range(len(text)) if text[i : i + len(key)] == key)) for _, text, key in wordings))
+
+    def candidates(hit: Column) -> Column:
+        near = F.filter(F.element_at(postings, hit["word"]), lambda p: F.get("words", hit["place"] + p["gap"]) == p["second"])
+        return F.transform(near, lambda p: F.struct(p["notice"].alias("notice"), (hit["place"] - p["at"]).alias("start")))
+
+    def verified(c: Column) -> Column:
+        key = F.get(keys, c["notice"])
+        return (c["start"] >= 0) & (F.slice("words", F.greatest(c["start"], F.lit(0)) + 1, F.size(key)) == key)
+
+    def share(c: Column) -> Column:
+        text, start = F.get(texts, c["notice"]), c["start"] - F.get(offsets, c["notice"])
+        return F.size(F.filter(F.transform(text, lambda w, i: F.get("words", start + i) == w), lambda same: same)) / F.size(text)
+
+    hits = F.filter(F.transform("words", lambda w, i: F.when(w.isin(list(index)), F.struct(i.alias("place"), w.alias("word")))), lambda hit: hit.isNotNull())
+    found = words.select("doc_id", "words", F.filter(F.flatten(F.transform(hits, candidates)), verified).alias("found"))
+    base = F.filter("found", lambda c: c["notice"] < len(PHRASES))
+    scores = F.transform(F.filter("found", lambda c: c["notice"] >= len(PHRASES)), share)
+    found = found.select("doc_id", F.size("words").cast("long").alias("n_words"), "found", base.alias("base"), F.coalesce(F.array_max(scores), F.lit(0.0)).alias("score"))
+    names = F.array(*(F.lit(label) for label, _, _ in wordings))
+
+    def labels(column: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(column, lambda c: F.get(names, c["notice"])))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min("base.start").cast("long").alias("first_word"), F.array_max("base.start").cast("long").alias("last_word"),
+        labels("base").alias("base_labels"), labels("found").alias("labels"), "score",
     )
