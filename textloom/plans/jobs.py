@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from textloom.functions import text as tx
 from textloom.functions.arrays import posexplode_rows
-from textloom.operators import fusion
+from textloom.operators import evidence, fusion
 from textloom.operators import graph as g
 from textloom.operators import layout as lay
 from textloom.operators import mentions as mn
@@ -22,7 +22,7 @@ from textloom.operators import coref as cr
 from textloom.operators import relations as rel
 from textloom.operators.importance import vertex_importance
 from textloom.plans import english
-from textloom.plans.corpus import current_corpus
+from textloom.plans.corpus import corpus_sentences, current_corpus
 from textloom.plans.graph import normalize_name
 from textloom.sources import sinks
 from textloom.sources.corpus import current_documents, latest_deliveries, quarantined_deliveries
@@ -263,6 +263,29 @@ def english_graph_job(spark: SparkSession, data_dir: str, run_dir: str) -> tuple
     return report, relations
 
 
+def name_mention_job(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """Every mention of the graph's Chinese names in the current sentences, written as a table."""
+    sinks.write_parquet(evidence.han_names(g.multigraph_vertices(g.multigraph_edges(triples(spark, data_dir)))), f"{run_dir}/names")
+    sentences = corpus_sentences(spark, data_dir)
+    sinks.write_parquet(evidence.find_names(sentences, spark.read.parquet(f"{run_dir}/names")), f"{run_dir}/mentions", deliveries(spark, data_dir))
+    return spark.read.parquet(f"{run_dir}/mentions")
+
+
+def triple_evidence_job(spark: SparkSession, data_dir: str, run_dir: str) -> tuple[dict, DataFrame]:
+    """Back every distinct triple with the English sentences that mention both its ends.
+
+    Returns a report of how many triples have none, and the written table.
+    """
+    lk = load_lookups(spark, data_dir)
+    edges = g.multigraph_edges(triples(spark, data_dir)).where("edge is not null and lower(src) != lower(dst)")
+    sinks.write_parquet(edges.select(F.col("src").alias("source"), "edge", F.col("dst").alias("target")).distinct(), f"{run_dir}/triples")
+    given = spark.read.parquet(f"{run_dir}/triples")
+    found = evidence.find_evidence(given, english.annotated_documents(spark, data_dir, lk=lk), english.split_english_sentences(spark, data_dir), lk)
+    sinks.write_parquet(found, f"{run_dir}/evidence", deliveries(spark, data_dir))
+    out = spark.read.parquet(f"{run_dir}/evidence")
+    return {"triples": out.count(), "without_evidence": out.where("n_sentences = 0").count()}, out
+
+
 def importance_job(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     """Importance of every vertex of the triple multigraph: name, importance."""
     sinks.write_parquet(g.multigraph_edges(triples(spark, data_dir)).select("src", "dst"), f"{run_dir}/edges")

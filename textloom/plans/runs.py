@@ -172,3 +172,12 @@ def entity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_name_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merged_graph_job(spark, data_dir, new_run_dir(spark, "merged_names"))
+
+
+def chinese_text_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.name_mention_job(spark, data_dir, new_run_dir(spark, "name_mentions"))
+
+
+def triple_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, table = jobs.triple_evidence_job(spark, data_dir, new_run_dir(spark, "triple_evidence"))
+    return table
