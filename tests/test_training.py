@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from textloom.operators import mentions as mn
+from textloom.operators import resolver_model as rm
 from textloom.plans import training
+from textloom.sources.lookups import Lookups
 
 
 def test_resolver_beats_rule_on_held_out_documents(spark, sf01, scratch):
@@ -10,3 +13,22 @@ def test_resolver_beats_rule_on_held_out_documents(spark, sf01, scratch):
     assert report["n_test"] == predictions.count() > 0
     assert report["model_accuracy"] >= report["rule_accuracy"] + 0.05
     assert predictions.filter("doc_id % 5 != 0").count() == 0
+
+
+def test_every_earlier_name_is_a_candidate(spark):
+    """Six names before a pronoun, one of them twice and one that does not agree, in a made-up text."""
+    lk = Lookups(lexicon=dict.fromkeys(["then", "later", "so"], "RB"), pronouns={"he": "M", "it": "N"}, gazetteer_label={"mary": "PERSON"}, gazetteer_agreement={"mary": "F"})
+    names = ["Ann", "Bob", "Cy", "Dan", "Eve", "Mary"]
+    text = " ".join(f"Then {name} left." for name in [*names, "Bob"]) + " Later he slept. Then Zed saw it."
+    documents = spark.createDataFrame([(1, text), (2, "So he slept."), (3, None)], "doc_id long, text string")
+    found = rm.pronoun_candidates(mn.annotate(documents, lk), lk).collect()
+    before = {None, "ann", "bob", "cy", "dan", "eve"}
+    assert sorted((r.doc_id, r.pron_no, r.cand or "") for r in found) == sorted(
+        (doc, no, name or "") for doc, no, names in [(1, 0, before), (1, 1, before | {"zed"}), (2, 0, {None})] for name in names
+    )
+    bob = next(r for r in found if r.pron_no == 0 and r.cand == "bob")
+    assert (bob.f_nearer, bob.f_mentions, bob.f_distance, bob.f_n_names) == (0, 2, 1, 5)
+    gold = spark.createDataFrame([(1, 0, "ANN"), (1, 1, "Nobody"), (2, 0, None)], "doc_id long, pron_no int, referent string")
+    labelled = rm.label_candidates(rm.pronoun_candidates(mn.annotate(documents, lk), lk), gold)
+    assert labelled.count() == len(found)
+    assert {(r.doc_id, r.cand) for r in labelled.where("label = 1").collect()} == {(1, "ann"), (2, None)}
