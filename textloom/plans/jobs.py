@@ -14,12 +14,13 @@ from pyspark.sql import types as T
 
 from textloom.functions import text as tx
 from textloom.functions.arrays import posexplode_rows
-from textloom.operators import evidence, fusion
+from textloom.operators import evidence, fusion, links
 from textloom.operators import graph as g
 from textloom.operators import layout as lay
 from textloom.operators import mentions as mn
 from textloom.operators import coref as cr
 from textloom.operators import relations as rel
+from textloom.operators.chains import shortest_chains
 from textloom.operators.importance import vertex_importance
 from textloom.plans import english
 from textloom.plans.corpus import corpus_sentences, current_corpus
@@ -29,7 +30,7 @@ from textloom.sources.corpus import current_documents, latest_deliveries, quaran
 from textloom.sources.csv_files import edge_lists_from_bodies, read_edge_files, read_triple_files, triples_from_bodies
 from textloom.sources.lookups import load_lookups
 from textloom.sources.runlog import RunLog
-from textloom.sources.tables import deliveries, triple_files, triples
+from textloom.sources.tables import deliveries, read_table, triple_files, triples
 from textloom.sources.text_files import read_text, rejected_files
 
 DELIVERY_SCHEMA = {
@@ -293,6 +294,35 @@ def importance_job(spark: SparkSession, data_dir: str, run_dir: str) -> DataFram
     return vertex_importance(spark, g.multigraph_vertices(edges), edges, run_dir)
 
 
+def person_connection_job(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+    """A shortest chain of relations for every ordered pair of known persons that has one."""
+    edges = g.multigraph_edges(triples(spark, data_dir)).where("edge is not null").select("src", "edge", "dst")
+    persons = read_table(spark, data_dir, "gazetteer").where("label = 'PERSON'").select("name")
+    sinks.write_parquet(persons.join(g.multigraph_vertices(edges), "name", "left_semi"), f"{run_dir}/persons")
+    return shortest_chains(spark, edges, spark.read.parquet(f"{run_dir}/persons"), run_dir)
+
+
+def link_prediction_job(spark: SparkSession, known: DataFrame, held_out: DataFrame, vertices: DataFrame, run_dir: str, k: int = 10) -> tuple[dict, DataFrame]:
+    """Learn from ``known`` triples (source, edge, target) and predict targets for the sources and relations of the held-out ones.
+
+    Writes the learned ``rules`` and the ``predictions``. Returns a report (questions, and the share
+    of them with a held-out target among the predictions) and source, edge, rank, target.
+    """
+    sinks.write_parquet(known.select("source", "edge", "target").distinct(), f"{run_dir}/known")
+    sinks.write_parquet(held_out.select("source", "edge", "target").distinct(), f"{run_dir}/held_out")
+    known, held_out = spark.read.parquet(f"{run_dir}/known"), spark.read.parquet(f"{run_dir}/held_out")
+    sinks.write_parquet(links.learn_rules(known), f"{run_dir}/rules")
+    questions = held_out.select("source", "edge").distinct()
+    sinks.write_parquet(links.predict_targets(questions, known, spark.read.parquet(f"{run_dir}/rules"), k), f"{run_dir}/by_rules")
+    sinks.write_parquet(links.common_targets(known, vertices), f"{run_dir}/common")
+    filled = links.fill_up(questions, spark.read.parquet(f"{run_dir}/by_rules"), known, spark.read.parquet(f"{run_dir}/common"), k)
+    sinks.write_parquet(filled, f"{run_dir}/predictions")
+    out = spark.read.parquet(f"{run_dir}/predictions")
+    answered = out.join(held_out, ["source", "edge", "target"], "left_semi").select("source", "edge").distinct().count()
+    asked = questions.count()
+    return {"questions": asked, "answered": answered / asked if asked else None}, out
+
+
 def merged_graph_job(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
     """The triple multigraph with one vertex for all spellings of a name.
 

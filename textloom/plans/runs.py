@@ -170,6 +170,10 @@ def entity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.importance_job(spark, data_dir, new_run_dir(spark, "importance"))
 
 
+def person_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.person_connection_job(spark, data_dir, new_run_dir(spark, "person_connections"))
+
+
 def merged_name_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.merged_graph_job(spark, data_dir, new_run_dir(spark, "merged_names"))
 
