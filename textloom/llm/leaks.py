@@ -99,6 +99,8 @@ def template(words: list[str], codes: dict[str, int]) -> tuple[np.ndarray, np.nd
 def _windows(words: list[str], codes: dict[str, int], size: int, kinds: list | None) -> Iterator[tuple]:
     """(length, verbatim, hashes, fixed words, places, symbols of the words) for each kind of window of a text, or for its own longest ones.
 
+    Fixed words are counted for the latter only.
+
     Templates are windows of symbols, in which neighbouring name words are one symbol, and verbatim ones windows of words.
     ``places`` has the word at which each window begins, and the number of words at its end.
     """
@@ -109,10 +111,12 @@ def _windows(words: list[str], codes: dict[str, int], size: int, kinds: list | N
         values, at = (own, np.arange(len(words))) if verbatim else (symbols[begins], begins)
         if length > len(values):
             continue
-        fixed = np.concatenate(([0], np.cumsum(symbols[at] > NAME_SLOT)))
-        hashes = window_hashes(values, length)
-        inside = ~np.isin(at[: len(hashes)], begins)  # windows that begin within a name have no template
-        yield length, verbatim, hashes ^ VERBATIM if verbatim else hashes, np.where(inside, 0, fixed[length:] - fixed[:-length]), np.append(at, len(words)), symbols
+        hashes, fixed = window_hashes(values, length), None
+        if not kinds:
+            sums = np.concatenate(([0], np.cumsum(symbols[at] > NAME_SLOT)))
+            # windows that begin within a name have no template
+            fixed = np.where(np.isin(at[: len(hashes)], begins), sums[length:] - sums[:-length], 0)
+        yield length, verbatim, hashes ^ VERBATIM if verbatim else hashes, fixed, np.append(at, len(words)), symbols
 
 
 def _hashed_windows(table: DataFrame, id_col: str, text_col: str, size: int, min_words: int, wanted=None) -> DataFrame:
