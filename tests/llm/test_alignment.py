@@ -56,3 +56,12 @@ def test_texts_aligned_together_or_alone_agree(spark):
     for name in (*alignment.COUNTS, "groups_sha256", "n_pairs"):
         assert list(whole[name]) == [x[name][0] for x in alone]
     assert alignment.align_tokens(documents).count() == len(TEXTS)
+
+
+def test_written_rows_do_not_grow_with_the_number_of_texts(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(alignment, "keep", lambda df, job, real=alignment.keep: written.append(real(df, job)) or written[-1])
+    documents = spark.createDataFrame([(i, f"the same few words {i % 3}") for i in range(300)], "doc_id long, text string").coalesce(1)
+    assert alignment.align_tokens(documents).count() == 300
+    sizes = [max(sum(len(v) for v in row if isinstance(v, list)) for row in table.collect()) for table in written]
+    assert max(sizes) < 100

@@ -95,7 +95,7 @@ def align_texts(texts: list[str | None], tokenizers: Tokenizers) -> dict[str, np
     """Align the tokens of all ``texts`` at once.
 
     Per text: n_a, n_b, n_groups, n_links, groups_sha256 and n_pairs; per text and
-    pair of linked ids: ref (into ``pair``) and times; per distinct pair: pair and n_docs.
+    pair of linked ids: ref (into ``pair``) and times; per distinct pair: pair, n_docs and the first text that has it.
     """
     ids = tokenizers.encode(texts)
     n_a, n_b = (np.array([len(x[side]) for x in ids], np.int64) for side in (0, 1))
@@ -118,13 +118,17 @@ def align_texts(texts: list[str | None], tokenizers: Tokenizers) -> dict[str, np
     group, pair, times = distinct_links(a, b, groups_a, groups_b, (size_a, size_b))
     room = size_a * size_b
     own, at = np.unique(text_of_group[group] * room + pair, return_inverse=True)
-    pairs, ref, n_docs = np.unique(own % room, return_inverse=True, return_counts=True)
+    pairs, first, ref, n_docs = np.unique(own % room, return_index=True, return_inverse=True, return_counts=True)
     return {
         "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": n_links, "groups_sha256": digests, "n_pairs": np.bincount(own // room, minlength=len(texts)),
-        "ref": ref, "times": np.bincount(at, times, len(own)).astype(np.int64), "pair": pairs, "n_docs": n_docs,
+        "ref": ref, "times": np.bincount(at, times, len(own)).astype(np.int64), "pair": pairs, "n_docs": n_docs, "first": own[first] // room,
     }
 
 
+def _lists(values: np.ndarray, edges: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values))
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Cut a batch before each text with which it would have more than ``CHUNK_BYTES``."""
     start = size = 0
@@ -151,7 +155,8 @@ def align_tokens(documents: DataFrame, vocabulary_dir: str | None = None) -> Dat
     their own.
 
     Each text is tokenized once. What is written and counted is each chunk's distinct
-    pairs, not those of each document, so a common pair costs one row per chunk.
+    pairs, not those of each document, so a common pair costs one row per chunk. A chunk is
+    written as one row for each text, as tasks hold many rows at once, and added up by itself.
     ``vocabulary_dir`` holds the public files and defaults to TOKENIZER_DIR.
     """
     folder = vocabulary_dir or os.environ["TOKENIZER_DIR"]
@@ -166,38 +171,38 @@ def align_tokens(documents: DataFrame, vocabulary_dir: str | None = None) -> Dat
         for batch in batches:
             for part in _chunks(batch):
                 found = align_texts(part["text"].to_pylist(), tokenizers)
-                lists = [pa.array([v]) for v in found.values()]
-                yield pa.record_batch([pa.array([number]), pa.array([part["doc_id"].to_pylist()], pa.list_(pa.int64())), *lists], ["chunk", "doc_id", *found])
+                own = np.concatenate(([0], np.cumsum(found["n_pairs"])))
+                order = np.argsort(found["first"], kind="stable")
+                new = np.searchsorted(found["first"][order], np.arange(len(part) + 1))
+                columns = [pa.array(found[c]) for c in (*COUNTS, "groups_sha256")]
+                lists = [_lists(found["ref"], own), _lists(found["times"], own), _lists(found["pair"][order], new), _lists(found["n_docs"][order], new)]
+                yield pa.record_batch([pa.array(np.full(len(part), number)), part["doc_id"], *columns, *lists], ["chunk", "doc_id", *COUNTS, "groups_sha256", "ref", "times", "pair", "n_docs"])
                 number += 1
 
-    long_lists = ", ".join(f"{c} array<long>" for c in ("doc_id", *COUNTS))
-    schema = f"chunk long, {long_lists}, groups_sha256 array<string>, n_pairs array<long>, ref array<long>, times array<long>, pair array<long>, n_docs array<long>"
-    chunks = keep(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, schema), "alignment")
+    long_counts = ", ".join(f"{c} long" for c in COUNTS)
+    schema = f"chunk long, doc_id long, {long_counts}, groups_sha256 string, ref array<long>, times array<long>, pair array<long>, n_docs array<long>"
+    aligned = keep(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(align, schema), "alignment")
 
     size_b = sentencepiece.SentencePieceProcessor(model_proto=files[1]).vocab_size()
-    pairs = chunks.select("chunk", F.explode(F.arrays_zip("pair", "n_docs")).alias("p")).select("chunk", "p.*")
+    pairs = aligned.select("chunk", F.explode(F.arrays_zip("pair", "n_docs")).alias("p")).select("chunk", "p.*")
     counts = keep(pairs.groupBy("pair").agg(F.sum("n_docs").alias("n")), "alignment")
     first = F.expr(f"pair div {size_b}").alias("first")
     # one row for each token of the first vocabulary at most
     most = counts.groupBy(first).agg(F.max("n").alias("most"))
     rated = counts.withColumn("first", first).join(F.broadcast(most), "first").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
-    known = pairs.select("chunk", "pair").join(rated, "pair").groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("pair", "n", "best"))).alias("known"))
-    rated_chunks = chunks.drop("pair", "n_docs").join(known.select("chunk", "known.n", "known.best"), "chunk", "left")
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {c: batch[c].slice(i, 1).flatten() for c in batch.schema.names if c != "chunk"}
-                ref, times = row["ref"].to_numpy(), row["times"].to_numpy()
-                n_docs = len(row["n_a"])
-                doc = np.repeat(np.arange(n_docs), row["n_pairs"].to_numpy())
-                n, best = (row[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("n", "best"))
-                sums = []
-                for value in (best, n):
-                    running = np.concatenate(([0], np.cumsum(times * value[ref])))
-                    edges = np.searchsorted(doc, np.arange(n_docs + 1))
-                    sums.append(pa.array(np.diff(running[edges])))
-                yield pa.record_batch([row["doc_id"], *(row[c] for c in COUNTS), *sums, row["groups_sha256"]], names)
+    known = pairs.select("chunk", "pair").join(rated, "pair").select(F.col("chunk").alias("of"), "pair", "n", "best")
+
+    def total(texts: pa.Table, known: pa.Table) -> pa.Table:
+        """Add up the links of one chunk's texts; ``ref`` counts its pairs in ascending order."""
+        known, own = known.sort_by("pair"), texts["ref"].combine_chunks()
+        ref, times = own.flatten().to_numpy(), texts["times"].combine_chunks().flatten().to_numpy()
+        edges = np.concatenate(([0], np.cumsum(pc.list_value_length(own).to_numpy())))
+        sums = []
+        for column in ("best", "n"):
+            value = known[column].to_numpy().astype(np.int64)
+            sums.append(pa.array(np.diff(np.concatenate(([0], np.cumsum(times * value[ref])))[edges])))
+        return pa.table([texts["doc_id"], *(texts[c] for c in COUNTS), *sums, texts["groups_sha256"]], names)
 
     names = ["doc_id", *COUNTS, "n_best", "count_sum", "groups_sha256"]
-    return rated_chunks.mapInArrow(total, ", ".join(f"{c} long" for c in names[:-1]) + ", groups_sha256 string")
+    texts = aligned.drop("pair", "n_docs").groupBy("chunk")
+    return texts.cogroup(known.groupBy("of")).applyInArrow(total, ", ".join(f"{c} long" for c in names[:-1]) + ", groups_sha256 string")
