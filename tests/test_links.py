@@ -34,6 +34,14 @@ def test_shortest_chains_match_a_search_in_python(spark, scratch):
         assert set(zip(r.names, r.relations, r.names[1:])) <= set(edges) and len(r.relations) == r.hops
 
 
+def test_many_starts_share_the_row_of_a_vertex(spark, scratch):
+    edges = [(f"p{i}", "knows", "hub") for i in range(70)] + [("hub", "knows", f"p{i}") for i in range(70)] + [("hub", "has", "x"), ("x", "has", "y")]
+    ends = spark.createDataFrame([(f"p{i}",) for i in range(70)], "name string").coalesce(1)
+    found = shortest_chains(spark, spark.createDataFrame(edges, "src string, edge string, dst string"), ends, f"{scratch}/run").collect()
+    assert len(found) == 70 * 69 and {(r.hops, r.names[1]) for r in found} == {(2, "hub")}
+    assert spark.read.parquet(f"{scratch}/run/reached-*").where("name in ('hub', 'x', 'y')").count() <= 3 * 9
+
+
 def test_no_chains_without_edges(spark, scratch):
     nothing = spark.createDataFrame([], "src string, edge string, dst string")
     assert shortest_chains(spark, nothing, spark.createDataFrame([("a",)], "name string"), f"{scratch}/run").isEmpty()
