@@ -320,3 +320,10 @@ def test_items_of_a_few_words_are_no_evidence(spark):
     benchmark = spark.createDataFrame([(1, "Why?"), (2, "And so on")], "item_id long, text string")
     documents = spark.createDataFrame([(i, f"why they ask {i} and so on") for i in range(5)], "doc_id long, text string")
     assert leaks.drop_leaks(documents, benchmark).count() == 5
+
+
+def test_suffixes_have_one_length_but_at_the_end_of_a_text(spark):
+    text = " ".join(f"w{i * i % 997}" for i in range(3000))
+    suffixes = passages._suffix_table(spark.createDataFrame([(1, 0, text)], "doc_id long, row long, text string"), 50).collect()
+    assert len(suffixes) > 50 and {s.length for s in suffixes if s.position <= 2950} == {50}
+    assert all(s.position + s.length == 3000 for s in suffixes if s.position > 2950)

@@ -50,15 +50,17 @@ def sparse_suffixes(text: str | None, min_words: int) -> tuple[np.ndarray, np.nd
 
 
 def _suffix_table(documents: DataFrame, min_words: int) -> DataFrame:
+    """Suffixes of all texts. ``length`` reaches to where the surroundings end: as it is nearly always the same, it takes next to no room."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [sparse_suffixes(t.as_py(), min_words) for t in batch["text"]]
             n = [len(f[0]) for f in found]
             ids, rows = (np.repeat(batch[c].to_numpy(zero_copy_only=False), n) for c in ("doc_id", "row"))
             position, end, anchor, around = (np.concatenate([f[i] for f in found]) for i in range(4))
-            yield pa.record_batch([pa.array(x) for x in (anchor.view(np.int64), around.view(np.int64), ids, rows, position, end)], ["anchor", "around", "doc_id", "row", "position", "end"])
+            yield pa.record_batch([pa.array(x) for x in (anchor.view(np.int64), around.view(np.int64), ids, rows, position, end - position)], ["anchor", "around", "doc_id", "row", "position", "length"])
 
-    return documents.mapInArrow(run, "anchor long, around long, doc_id long, row long, position int, end int")
+    return documents.mapInArrow(run, "anchor long, around long, doc_id long, row long, position int, length int")
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +76,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     if not sum(map(len, received)):
         return
     table = pa.Table.from_batches(received)
-    anchor, around, ids, rows, position, end = (table[c].to_numpy() for c in table.column_names)
+    anchor, around, ids, rows, position, length = (table[c].to_numpy() for c in table.column_names)
     new_anchor = np.concatenate(([True], anchor[1:] != anchor[:-1]))
     new_run = new_anchor | np.concatenate(([True], around[1:] != around[:-1]))
     run = np.cumsum(new_run) - 1
@@ -83,7 +85,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     runs = np.bincount(group, weights=new_run)[group]
     extend = new_run & ((runs > 1) | (group == 0) | (group == group[-1]))
     wanted = ~new_run | extend
-    yield pa.record_batch([pa.array(x[wanted]) for x in (ids, rows, position, end, ids[first], extend)], ["doc_id", "row", "position", "end", "source_id", "extend"])
+    yield pa.record_batch([pa.array(x[wanted]) for x in (ids, rows, position, position + length, ids[first], extend)], ["doc_id", "row", "position", "end", "source_id", "extend"])
 
 
 def _windows(documents: DataFrame, extend: DataFrame, min_words: int) -> DataFrame:
