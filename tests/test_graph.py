@@ -184,6 +184,17 @@ def test_layout_round_matches_all_pairs(spark, monkeypatch, block_vertices):
         assert got[name][1] == pytest.approx(want[name][1], abs=1e-12)
 
 
+def test_crowded_cell_gives_rows_for_vertices_not_pairs(spark):
+    k = 0.1
+    pos = lay.start_positions(spark.range(3_000).select(F.concat(F.lit("v"), "id").alias("name")))
+    crowded = pos.select("name", (F.col("x") * k).alias("x"), (F.col("y") * k).alias("y"))
+    forces = lay._repulsion(crowded, k)
+    assert forces.count() <= 4 * 3_000
+    # each push has its opposite
+    total = forces.agg(F.sum("fx"), F.sum("fy"), F.max("fx")).first()
+    assert total[2] > 0 and abs(total[0]) < 1e-6 and abs(total[1]) < 1e-6
+
+
 def test_approx_sketches_within_bounds(spark, sf01):
     con = duckdb.connect()
     path = Path(sf01) / "kg_triples.parquet"
