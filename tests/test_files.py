@@ -12,7 +12,7 @@ import pytest
 
 from textloom.plans import files
 from textloom.sources import sinks
-from textloom.sources.text_files import read_text
+from textloom.sources.text_files import empty_files, read_text
 
 
 def _bodies(data_dir: str, prefix: str):
@@ -51,6 +51,17 @@ def test_edge_csv_matches_python_csv(spark, data_root, folder):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_empty_files_are_found_without_a_second_walk(spark, scratch):
+    root = Path(scratch) / "some %20 names"
+    (root / "a").mkdir(parents=True)
+    (root / "a" / "no text é.txt").write_bytes(b"")
+    (root / "a" / "7.txt").write_bytes(b"x")
+    (root / "_hidden.txt").write_bytes(b"")
+    empty = empty_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(root)))
+    assert [r.path.rpartition("/")[2] for r in empty.collect()] == ["no text é.txt"]
+    assert {(r.path.rpartition("/")[2], r.text) for r in read_text(spark, str(root)).collect()} == {("no text é.txt", ""), ("7.txt", "x")}
+
+
 def test_text_files_keep_bom_and_flag_bad_bytes(spark, scratch):
     root = Path(scratch) / "inbox"
     root.mkdir()
