@@ -84,17 +84,11 @@ def relation_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parallel_edge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (
-        _multigraph_edges(spark, data_dir)
-        .groupBy("src", "dst")
-        .agg(
-            F.count(F.lit(1)).alias("n_edges"),
-            F.countDistinct("edge").alias("n_types"),
-            F.countDistinct(F.struct("edge", "extra")).alias("_distinct_attrs"),
-        )
-        .filter(F.col("n_edges") >= 2)
-        .select("src", "dst", "n_edges", "n_types", (F.col("n_edges") - F.col("_distinct_attrs")).alias("n_repeats"))
-    )
+    """Pairs with several edges, from counts of equal edges, then of each type: one small row for each key that a task holds."""
+    equal = _multigraph_edges(spark, data_dir).groupBy("src", "dst", "edge", "extra").agg(F.count(F.lit(1)).alias("n"))
+    types = equal.groupBy("src", "dst", "edge").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"))
+    pairs = types.groupBy("src", "dst").agg(F.sum("n").alias("n_edges"), F.count("edge").alias("n_types"), F.sum("n_distinct").alias("n_distinct"))
+    return pairs.filter(F.col("n_edges") >= 2).select("src", "dst", "n_edges", "n_types", (F.col("n_edges") - F.col("n_distinct")).alias("n_repeats"))
 
 
 def self_loops(spark: SparkSession, data_dir: str) -> DataFrame:
