@@ -184,6 +184,18 @@ def test_layout_round_matches_all_pairs(spark, monkeypatch, block_vertices):
         assert got[name][1] == pytest.approx(want[name][1], abs=1e-12)
 
 
+def test_degrees_and_parallel_edges_keep_one_row_for_each_key(spark, scratch):
+    rows = [("hub", "a", "likes", None), ("hub", "a", "likes", None), ("a", "hub", None, "x"), ("hub", "hub", "likes", None), ("hub", "hub", None, None), ("b", "hub", "knows", None)]
+    lines = [(1, i, s, t, e, x) for i, (s, t, e, x) in enumerate(rows, 2)]
+    table = spark.createDataFrame(lines, "batch_id long, line_no long, source string, target string, edge string, extra string")
+    table.write.parquet(os.path.join(scratch, "kg_triples.parquet"))
+    degrees, pairs = gq.vertex_degrees(spark, scratch), gq.parallel_edge_pairs(spark, scratch)
+    assert {tuple(r) for r in degrees.collect()} == {("hub", 4, 4, 2, 2), ("a", 1, 2, 1, 1), ("b", 1, 0, 1, 1)}
+    assert {tuple(r) for r in pairs.collect()} == {("hub", "a", 2, 1, 1), ("hub", "hub", 2, 1, 0)}
+    # an Expand holds every row once for each distinct count
+    assert not any("Expand" in df._jdf.queryExecution().optimizedPlan().toString() for df in (degrees, pairs))
+
+
 def test_crowded_cell_gives_rows_for_vertices_not_pairs(spark):
     k = 0.1
     pos = lay.start_positions(spark.range(3_000).select(F.concat(F.lit("v"), "id").alias("name")))

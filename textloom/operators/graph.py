@@ -97,15 +97,22 @@ def vertex_degrees(edges: DataFrame) -> DataFrame:
     """name, out_degree, in_degree, n_neighbours, n_edge_types.
 
     A self-loop counts once in each direction and is not a neighbour.
-    Distinct counts are planned as two-level aggregates, so a hub's
-    neighbours are spread over many tasks before they are counted.
+    Edges are counted for each unordered pair of names first, so a hub's edges
+    are spread over many tasks, and a pair is one row however many edges it has.
     """
-    return incidence(edges).groupBy("name").agg(
-        F.sum("is_out").cast("long").alias("out_degree"),
-        F.sum("is_in").cast("long").alias("in_degree"),
-        F.countDistinct(F.when(F.col("other") != F.col("name"), F.col("other"))).alias("n_neighbours"),
-        F.countDistinct("edge").alias("n_edge_types"),
+    a, b = F.least("src", "dst"), F.greatest("src", "dst")
+    forth = F.col("src") == a
+    pairs = edges.groupBy(a.alias("a"), b.alias("b")).agg(F.count_if(forth).alias("forth"), F.count_if(~forth).alias("back"))
+    apart = (F.col("a") != F.col("b")).cast("long").alias("apart")
+
+    def side(name: str, n_out: str, n_in: str) -> Column:
+        return F.struct(F.col(name).alias("name"), F.col(n_out).alias("n_out"), F.col(n_in).alias("n_in"), apart)
+
+    degrees = pairs.select(F.inline(F.array(side("a", "forth", "back"), side("b", "back", "forth")))).groupBy("name").agg(
+        F.sum("n_out").alias("out_degree"), F.sum("n_in").alias("in_degree"), F.sum("apart").alias("n_neighbours")
     )
+    types = incidence(edges).select("name", "edge").distinct().groupBy("name").agg(F.count("edge").alias("n_edge_types"))
+    return degrees.join(types, "name").select("name", "out_degree", "in_degree", "n_neighbours", "n_edge_types")
 
 
 # ----------------------------------------------------------- property graph
