@@ -12,7 +12,7 @@ import pytest
 
 from textloom.plans import files
 from textloom.sources import sinks
-from textloom.sources.text_files import empty_files, read_text
+from textloom.sources.text_files import binary_files, empty_files, read_text, store_text
 
 
 def _bodies(data_dir: str, prefix: str):
@@ -62,6 +62,28 @@ def test_empty_files_are_found_without_a_second_walk(spark, scratch):
     assert {(r.path.rpartition("/")[2], r.text) for r in read_text(spark, str(root)).collect()} == {("no text é.txt", ""), ("7.txt", "x")}
 
 
+def test_names_of_many_files_are_fetched_together(spark, scratch, monkeypatch):
+    for name in ("a b.txt", "é%\n.txt"):
+        (Path(scratch) / name).write_bytes(b"x")
+    raw = binary_files(spark, scratch)
+    one_by_one = raw.inputFiles()
+    monkeypatch.setattr(type(raw), "inputFiles", lambda self: pytest.fail("fetched one by one"))
+    assert sorted(sinks.input_files(raw)) == sorted(one_by_one) and len(one_by_one) == 2
+    assert sinks.input_files(spark.range(1)) == []
+    with pytest.raises(sinks.UnsafeOverwrite):
+        sinks.check_not_reading(scratch, raw)
+
+
+def test_stored_texts_are_read_from_their_files_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, content in (("1.txt", b"abc"), ("no number.txt", b""), ("3.txt", b"ab\xffc")):
+        (tmp_path / "in" / name).write_bytes(content)
+    want = sorted(read_text(spark, str(tmp_path / "in")).collect())
+    stored = store_text(binary_files(spark, str(tmp_path / "in")), str(tmp_path / "texts"))
+    (tmp_path / "in" / "1.txt").write_bytes(b"changed later")
+    assert sorted(stored.collect()) == want and len(want) == 3
+
+
 def test_text_files_keep_bom_and_flag_bad_bytes(spark, scratch):
     root = Path(scratch) / "inbox"
     root.mkdir()
