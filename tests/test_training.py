@@ -5,6 +5,7 @@ from __future__ import annotations
 from textloom.operators import mentions as mn
 from textloom.operators import resolver_model as rm
 from textloom.plans import training
+from textloom.plans.english import numbered_pronouns
 from textloom.sources.lookups import Lookups
 
 
@@ -32,3 +33,11 @@ def test_every_earlier_name_is_a_candidate(spark):
     labelled = rm.label_candidates(rm.pronoun_candidates(mn.annotate(documents, lk), lk), gold)
     assert labelled.count() == len(found)
     assert {(r.doc_id, r.cand) for r in labelled.where("label = 1").collect()} == {(1, "ann"), (2, None)}
+
+
+def test_rule_answers_come_from_documents_annotated_before(spark):
+    """The rule needs no second look at the corpus: made-up texts, annotated once, are all that it gets."""
+    lk = Lookups(lexicon={"then": "RB"}, pronouns={"he": "M", "it": "N"}, gazetteer_label={"bob": "PERSON"}, gazetteer_agreement={"bob": "M"})
+    documents = spark.createDataFrame([(1, "Then Bob left. Then he saw it."), (2, "Then he slept.")], "doc_id long, text string")
+    found = numbered_pronouns(mn.annotate(documents, lk), lk).collect()
+    assert sorted((r.doc_id, r.pron_no, r.pronoun, r.by_agreement or "") for r in found) == [(1, 0, "he", "Bob"), (1, 1, "it", ""), (2, 0, "he", "")]
