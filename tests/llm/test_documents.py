@@ -141,6 +141,27 @@ def test_pairs_score_alike_whether_loaded_or_joined(spark, documents, monkeypatc
     assert scores() == pytest.approx(loaded)
 
 
+def test_longer_runs_score_alike_whether_loaded_or_joined(spark, monkeypatch):
+    """What follows a pair of words depends on both of them."""
+    rnd = random.Random(5)
+    texts = []
+    for i in range(150):
+        words = ["w0", "w1"]
+        for _ in range(60):
+            at = int(words[-1][1:]) * 3 + int(words[-2][1:]) * 5
+            words.append(f"w{at % 11 if rnd.random() < 0.9 else rnd.randrange(11)}")
+        texts.append((i, " ".join(words)))
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+
+    def scores(depth):
+        return {r.doc_id: r.score for r in suffixtree.score_texts(frame, F.col("doc_id") % 5 == 1, depth=depth).collect()}
+
+    loaded = scores(3)
+    assert sum(scores(2).values()) > sum(scores(1).values()) + 1000
+    monkeypatch.setattr(suffixtree, "LOADED_SHARE", 1.0)
+    assert scores(3) == pytest.approx(loaded)
+
+
 def test_more_text_predicts_better(spark, monkeypatch):
     """Each word has a usual next word among thousands, so every pair is rare."""
     monkeypatch.setattr(suffixtree, "LOADED_SHARE", 1e-3)

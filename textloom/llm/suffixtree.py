@@ -6,8 +6,8 @@ predicted by the longest state that ends the words before it; what a state
 does not know of its own it takes from the shorter one, in the end from the
 words' overall frequencies.
 
-Pairs of words enter the tree from a fixed count on, so it grows with the texts. Every task
-loads only the frequent part; the other pairs stay a table that is joined with the texts' pairs.
+Runs of two and more words enter the tree from a fixed count on, so it grows with the texts. Every task
+loads only the frequent part; the other runs stay a table that is joined with the texts' runs.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ END = b""
 COMMON_SHARE = 1e-6
 #: Share of all tokens from which on every task loads a run of words: 100,000 runs of each length at most.
 LOADED_SHARE = 1e-5
-#: Times that a pair of words must occur to be in the tree, at any number of tokens.
-LEAST_PAIRS = 4
-#: Bits of the table that tells which pairs are worth looking up: its size does not depend on their number.
+#: Times that a run of words must occur to be in the tree, at any number of tokens.
+LEAST_RUNS = 4
+#: Bits of the table that tells which runs are worth looking up: its size does not depend on their number.
 FLAG_BITS = 27
 DEPTH = 2
 #: Taken off each count in a state and left to the shorter context.
@@ -54,8 +54,9 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Level:
-    """States of one length: hashed contexts with the logarithm of what they leave to the
-    shorter context, and hashed runs (context and next word) with that of their probability."""
+    """The frequent runs of one length, by sorted keys: ``logs`` has the log10 probability of a run's last word
+    after the others. ``left`` has the logarithm of what each of the ``contexts``, which are a word shorter,
+    leaves to its own shorter context."""
 
     contexts: np.ndarray
     left: np.ndarray
@@ -69,13 +70,13 @@ class SuffixTree:
 
     ``words`` numbers the common words by frequency; ``logs`` has their overall log10
     probabilities and 0 at the end, for rare words. ``left`` has the logarithm of what each common word leaves
-    to the overall frequencies when it is the context, 0 if it is no state. Only the first ``n_loaded`` words are in
-    ``levels``. For scoring, ``flags`` has a bit set for each pair of the tree that is in no level.
+    to the overall frequencies when it is the context, 0 if it is no state. ``levels`` begin with runs of two
+    words. ``flags`` has a bit set for each run or context in the tree, loaded or not, and
+    while the tree grows for each run that is frequent enough to be part of a longer one.
     """
 
     words: dict[bytes, int]
     logs: np.ndarray
-    n_loaded: int
     left: np.ndarray
     levels: list[Level] = field(default_factory=list)
     flags: np.ndarray | None = None
@@ -83,58 +84,56 @@ class SuffixTree:
     def symbols(self, tokens: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.words.get, tokens, repeat(-1)), np.int64, len(tokens))
 
-    def pairs(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol with the one before it as one number, and which of these are two common words of one text."""
+    def runs(self, symbols: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 2 to ``longest``: keys of the runs by where they start, and which are common words of one text.
+
+        A pair's key has the numbers of both words, a longer run's is a hash of the keys of its two shorter runs.
+        """
         before, after = symbols[:-1], symbols[1:]
-        return before << 32 | after, (before >= 0) & (after >= 0) & (before != self.words.get(END, -1))
+        keys, whole = before << 32 | after, (before >= 0) & (after >= 0) & (before != self.words.get(END, -1))
+        yield keys, whole
+        for _ in range(2, longest):
+            keys, whole = _joined(keys[:-1], keys[1:]), whole[:-1] & whole[1:]
+            yield keys, whole
 
-    def runs(self, symbols: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For each symbol after the first ``size``: hashes of the ``size`` symbols before it and of those with it, and which of both can be in a level.
+    def flagged(self, keys: np.ndarray) -> np.ndarray:
+        slots = _slot(keys >> 32, keys & 0xFFFFFFFF)
+        return self.flags[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1
 
-        No context reaches over the end of a text, so many texts can be taken at once.
-        """
-        rare = (symbols < 0) | (symbols >= self.n_loaded)
-        barred = np.concatenate(([0], np.cumsum(rare | (symbols == self.words.get(END, -1)))))
-        values = symbols.view(np.uint64)
-        contexts = mix(values[:-size])
-        for i in range(1, size):
-            contexts = mix(contexts + values[i : i - size])
-        possible = barred[size:-1] == barred[: -size - 1]
-        return contexts, mix(contexts + values[size:]), possible, possible & ~rare[size:]
-
-    def score(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each symbol, and which were predicted by a run of a level.
-
-        A rare word has it without its overall frequency, and a pair in no level without what the pair adds.
+    def score(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """log10 probability of each symbol; keys of the runs that may be in the tree but in no level, and where their last words stand.
+
+        A rare word has it without its overall frequency, and a run in no level without what the run adds.
         """
-        found, known = self.logs[symbols], np.zeros(len(symbols), bool)
+        found = self.logs[symbols]
         found[1:] += self.left[symbols[:-1]]
-        for size, level in enumerate(self.levels, 1):
-            if len(symbols) <= size:
-                break
-            contexts, runs, possible, whole = self.runs(symbols, size)
-            places = np.flatnonzero(possible)
-            if size > 1:
-                state, at = _find(level.contexts, contexts[places])
-                places, at = places[state], at[state]
-                found[places + size] += level.left[at]
-            places = places[whole[places]]
-            own, at = _find(level.runs, runs[places])
+        asked, ends = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        before, contexts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for size, (level, (keys, whole)) in enumerate(zip(self.levels, self.runs(symbols, len(self.levels) + 1)), 1):
+            # no context reaches over the end of a text
+            contexts = contexts[symbols[contexts + size - 1] != self.words.get(END, -1)]
+            state, at = _find(level.contexts, before[contexts])
+            found[contexts[state] + size] += level.left[at[state]]
+            places = np.flatnonzero(whole)
+            places = places[self.flagged(keys[places])]
+            own, at = _find(level.runs, keys[places])
             found[places[own] + size] = level.logs[at[own]]
-            known[places[own] + size] = True
-        return found, known
+            asked.append(keys[places[~own]])
+            ends.append(places[~own] + size)
+            before, contexts = keys, places
+        asked, ends = np.concatenate(asked), np.concatenate(ends)
+        order = np.argsort(ends, kind="stable")
+        return found, asked[order], ends[order]
+
 
-    def open_pairs(self, symbols: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs that may be in the tree but in no level, and where their second words stand."""
-        pairs, common = self.pairs(symbols)
-        places = np.flatnonzero(common & ~known[1:])
-        slots = _slot(pairs[places] >> 32, pairs[places] & 0xFFFFFFFF)
-        places = places[self.flags[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 == 1]
-        return pairs[places], places + 1
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Keys of runs from those of the runs without their last and without their first word."""
+    # the 1 keeps a run of word 0 alone from having its pair's key, as zeros mix to zero
+    return (mix(mix(first.view(np.uint64)) + second.view(np.uint64) + np.uint64(1)) >> np.uint64(1)).view(np.int64)
 
 
 def _slot(before, after):
-    """The bit for a pair of word numbers, of arrays and of columns alike."""
+    """The bit for the upper and lower half of a run's key, of arrays and of columns alike."""
     return (before * 1_000_003 + after * 7_919) % (1 << FLAG_BITS)
 
 
@@ -190,7 +189,7 @@ def _pair_counts(texts: DataFrame, shared) -> DataFrame:
 
         for batch in batches:
             for tokens, _ in _together(batch["text"]):
-                pairs, common = tree.pairs(tree.symbols(tokens))
+                pairs, common = next(tree.runs(tree.symbols(tokens), 2))
                 waiting.append(pairs[common])
                 n_waiting += len(waiting[-1])
                 if n_waiting > 4 * COUNTED:
@@ -202,43 +201,46 @@ def _pair_counts(texts: DataFrame, shared) -> DataFrame:
 
 
 def _run_counts(texts: DataFrame, shared, size: int) -> DataFrame:
-    """(context, run, n, shorter) for contexts of ``size`` words that the last level has as runs.
+    """(context, rest, n): how often each run of ``size`` words occurs, with the keys of it without its last and without its first word.
 
-    ``shorter`` is the log10 probability of the run's last word in the shorter context. Runs
-    that end in other than a state word are counted together, as run 0.
+    Only runs of which both may be frequent enough are counted, as no run is more frequent than its parts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
-        waiting, n_waiting = [], 0
+        waiting, n_waiting = [np.empty((2, 0), np.int64)], 0
 
         def passed_on() -> pa.RecordBatch:
-            rows = np.concatenate(waiting) if waiting else np.empty((0, 3), np.int64)
-            waiting.clear()
-            order = np.lexsort((rows[:, 1], rows[:, 0]))
-            rows = rows[order]
-            first = np.flatnonzero(np.concatenate(([True], (rows[1:, :2] != rows[:-1, :2]).any(1)))) if len(rows) else np.empty(0, np.int64)
-            n = np.diff(first, append=len(rows))
-            return pa.record_batch([pa.array(rows[first, 0]), pa.array(rows[first, 1]), pa.array(n), pa.array(rows[first, 2].view(np.float64))], ["context", "run", "n", "shorter"])
+            parts = np.concatenate(waiting, 1)
+            del waiting[1:]
+            _, first, n = np.unique(_joined(*parts), return_index=True, return_counts=True)
+            return pa.record_batch([pa.array(parts[0, first]), pa.array(parts[1, first]), pa.array(n)], ["context", "rest", "n"])
 
         for batch in batches:
             for tokens, _ in _together(batch["text"]):
-                symbols = tree.symbols(tokens)
-                if len(symbols) <= size:
-                    continue
-                contexts, runs, possible, whole = tree.runs(symbols, size)
-                places = np.flatnonzero(possible)
-                places = places[_find(tree.levels[-1].runs, contexts[places])[0]]
-                whole, scores = whole[places], tree.score(symbols)[0][places + size]
-                waiting.append(np.stack((contexts[places].view(np.int64), np.where(whole, runs[places].view(np.int64), 0), np.where(whole, scores, 0.0).view(np.int64)), 1))
-                n_waiting += len(waiting[-1])
+                *_, (keys, whole) = tree.runs(tree.symbols(tokens), size - 1)
+                places = np.flatnonzero(whole)
+                whole[places] = tree.flagged(keys[places])
+                places = np.flatnonzero(whole[:-1] & whole[1:])
+                waiting.append(np.stack((keys[places], keys[places + 1])))
+                n_waiting += len(places)
                 if n_waiting > 4 * COUNTED:
                     yield passed_on()
                     n_waiting = 0
         yield passed_on()
 
-    found = texts.select("text").mapInArrow(run, "context long, run long, n long, shorter double")
-    return found.groupBy("context", "run").agg(F.sum("n").alias("n"), F.first("shorter").alias("shorter"))
+    return texts.select("text").mapInArrow(run, "context long, rest long, n long").groupBy("context", "rest").agg(F.sum("n").alias("n"))
+
+
+def _with_keys(counts: DataFrame) -> DataFrame:
+    """Add each run's own key."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _joined(batch["context"].to_numpy(), batch["rest"].to_numpy())
+            yield pa.record_batch([pa.array(keys), *batch.columns], ["run", *batch.schema.names])
+
+    return counts.mapInArrow(run, "run long, context long, rest long, n long")
 
 
 def _ordered(keys: np.ndarray, values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -247,7 +249,7 @@ def _ordered(keys: np.ndarray, values: pa.ChunkedArray) -> tuple[np.ndarray, np.
 
 
 def _states(kept: DataFrame, context: str) -> DataFrame:
-    """(context, left): contexts whose own next-word distribution is worth its size.
+    """(context, total, left): contexts whose own next-word distribution is worth its size.
 
     ``kept`` has a row for each run: its context and the context's ``total``, its count ``n``, its ``own``
     probability and that ``before``, by the shorter context. The test compares how much better the texts are
@@ -259,58 +261,74 @@ def _states(kept: DataFrame, context: str) -> DataFrame:
     )
     left = F.greatest(1 - F.col("own"), F.lit(1e-9)) / F.greatest(1 - F.col("before"), F.lit(1e-9))
     gain = F.col("gain") + (F.col("total") - F.col("n")) * F.ln(left)
-    return states.where(gain > F.col("size") * F.ln("total") / 2).select(context, F.log10(left).alias("left"))
+    return states.where(gain > F.col("size") * F.ln("total") / 2).select(context, "total", F.log10(left).alias("left"))
+
+
+def _add_level(tree: SuffixTree, states: DataFrame, runs: DataFrame, least: float) -> None:
+    """Load the runs and contexts that occur ``least`` times, which bounds their number."""
+    loaded = runs.where((F.col("n") >= least) & F.col("more").isNotNull()).select("run", "log").toArrow()
+    contexts = states.where(F.col("total") >= least).select("context", "left").toArrow()
+    tree.levels.append(Level(*_ordered(contexts["context"].to_numpy(), contexts["left"]), *_ordered(loaded["run"].to_numpy(), loaded["log"])))
+
+
+def _in_tree(kept: DataFrame, states: DataFrame, context: str) -> DataFrame:
+    """(run, n, log, more): log10 probability of each run's last word after the others, and what the run adds to
+    that by the shorter context and what its own context leaves. ``more`` is null if the context is no state."""
+    log = F.when(F.col("left").isNotNull(), F.log10("own")).otherwise(F.col("log"))
+    joined = kept.join(states.drop("total"), context, "left")
+    return joined.select("run", "n", log.alias("log"), (F.log10("own") - F.col("left") - F.col("log")).alias("more"))
 
 
 def _grow_pairs(texts: DataFrame, tree: SuffixTree, n: np.ndarray, least: float) -> DataFrame:
-    """Give the tree its states of one word, with the pairs from ``least`` on; return the other pairs.
+    """Give the tree its states of one word; return all pairs (see ``_in_tree``).
 
-    These are (pair, more): what to add to the log10 probability that the tree gives the second word.
     ``n`` counts the common words, which bounds all that is broadcast here.
     """
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(tree)
-    counts = keep(_pair_counts(texts, shared).where(F.col("n") >= LEAST_PAIRS), "suffixtree")
+    counts = keep(_pair_counts(texts, shared).where(F.col("n") >= LEAST_RUNS), "suffixtree")
     shared.destroy()
     words = spark.createDataFrame(pa.table({"word": np.arange(len(n)), "total": n, "log": tree.logs[:-1]}))
     first, second = words.select(F.col("word").alias("first"), "total"), words.select(F.col("word").alias("second"), "log")
     counts = counts.withColumn("first", F.shiftright("pair", 32)).withColumn("second", F.col("pair").bitwiseAND(0xFFFFFFFF))
-    kept = counts.join(F.broadcast(first), "first").join(F.broadcast(second), "second")
+    kept = counts.withColumnRenamed("pair", "run").join(F.broadcast(first), "first").join(F.broadcast(second), "second")
     kept = kept.withColumn("own", (F.col("n") - DISCOUNT) / F.col("total")).withColumn("before", F.pow(F.lit(10.0), "log"))
     states = keep(_states(kept, "first"), "suffixtree")
     found = states.toArrow()
     tree.left[found["first"].to_numpy()] = found["left"].to_numpy()
-    runs = kept.join(F.broadcast(states), "first")
-    loaded = runs.where(F.col("n") >= least).select("first", "second", F.log10("own").alias("log")).toArrow()
-    hashes = mix(mix(loaded["first"].to_numpy().astype(np.uint64)) + loaded["second"].to_numpy().astype(np.uint64))
-    none = np.empty(0)
-    tree.levels.append(Level(none, none, *_ordered(hashes, loaded["log"])))
-    return keep(runs.where(F.col("n") < least).select("pair", (F.log10("own") - F.col("left") - F.col("log")).alias("more")), "suffixtree")
-
-
-def _flags(pairs: DataFrame) -> np.ndarray:
-    """A table of constant size with a bit set for each of the pairs."""
-    slot = _slot(F.shiftright("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF))
-    pages = pairs.groupBy(F.shiftright(slot, 15).alias("page")).agg(F.bitmap_construct_agg(slot % (1 << 15)).alias("bits"))
+    runs = keep(_in_tree(kept, F.broadcast(states), "first"), "suffixtree")
+    # contexts of one word are in ``left``
+    _add_level(tree, states.withColumnRenamed("first", "context").limit(0), runs, least)
+    return runs
+
+
+def _flags(runs: DataFrame) -> np.ndarray:
+    """A table of constant size with a bit set for each of the runs."""
+    slot = _slot(F.shiftright("run", 32), F.col("run").bitwiseAND(0xFFFFFFFF))
+    pages = runs.groupBy(F.shiftright(slot, 15).alias("page")).agg(F.bitmap_construct_agg(slot % (1 << 15)).alias("bits"))
     flags = np.zeros(1 << FLAG_BITS - 3, np.uint8)
     for page in pages.collect():
         flags[page.page << 12 : page.page + 1 << 12] = np.frombuffer(page.bits, np.uint8)
     return flags
 
 
-def _grow(texts: DataFrame, tree: SuffixTree, least: float) -> Level:
-    """The next level: longer contexts, each a run of the last level."""
-    size = len(tree.levels) + 1
+def _grow(texts: DataFrame, tree: SuffixTree, shorter: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Give the tree the contexts that are one word longer.
+
+    ``shorter`` has all runs of the last length. Returns the longer runs likewise, and (run, n, more) for the new
+    contexts: what to add to the log10 probability of the word behind them.
+    """
+    tree.flags = _flags(shorter)
     shared = texts.sparkSession.sparkContext.broadcast(tree)
-    counts = keep(_run_counts(texts, shared, size), "suffixtree")
+    counts = keep(_with_keys(_run_counts(texts, shared, len(tree.levels) + 2).where(F.col("n") >= LEAST_RUNS)), "suffixtree")
     shared.destroy()
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total"))
-    kept = counts.where((F.col("run") != 0) & (F.col("n") >= least)).join(totals, "context")
-    kept = kept.withColumn("own", (F.col("n") - DISCOUNT) / F.col("total")).withColumn("before", F.pow(F.lit(10.0), "shorter"))
-    states = _states(kept, "context")
-    runs = kept.join(states, "context", "left_semi").select("run", F.log10("own").alias("log")).toArrow()
-    states = states.toArrow()
-    return Level(*_ordered(states["context"].to_numpy().view(np.uint64), states["left"]), *_ordered(runs["run"].to_numpy().view(np.uint64), runs["log"]))
+    kept = counts.join(shorter.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
+    kept = kept.join(shorter.select(F.col("run").alias("rest"), "log"), "rest")
+    kept = kept.withColumn("own", (F.col("n") - DISCOUNT) / F.col("total")).withColumn("before", F.pow(F.lit(10.0), "log"))
+    states = keep(_states(kept, "context"), "suffixtree")
+    runs = keep(_in_tree(kept, states, "context"), "suffixtree")
+    _add_level(tree, states, runs, least)
+    return runs, states.select(F.col("context").alias("run"), F.col("total").alias("n"), F.col("left").alias("more"))
 
 
 def score_texts(documents: DataFrame, held_out: Column, depth: int = DEPTH) -> DataFrame:
@@ -324,7 +342,7 @@ def score_texts(documents: DataFrame, held_out: Column, depth: int = DEPTH) -> D
     learned texts every token is unknown.
 
     Every task loads the words and runs above a fixed share of all tokens, which has a bound at any size. All other
-    words are joined with their counts by word, and all other pairs with the tree's table of pairs.
+    words are joined with their counts by word, and all other runs with the tree's table of runs.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -335,12 +353,16 @@ def score_texts(documents: DataFrame, held_out: Column, depth: int = DEPTH) -> D
     common = counts.where(F.col("n") >= max(2, COMMON_SHARE * total)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     n = common["n"].to_numpy().astype(np.int64)
     logs = np.append(np.log10((n + 0.5) / room), 0.0)
-    least = max(float(LEAST_PAIRS), LOADED_SHARE * total)
-    tree = SuffixTree({w: i for i, w in enumerate(common["word"].to_pylist())}, logs, int((n >= least).sum()), np.zeros(len(logs)))
-    pairs = _grow_pairs(learned, tree, n, least)
+    least = max(float(LEAST_RUNS), LOADED_SHARE * total)
+    tree = SuffixTree({w: i for i, w in enumerate(common["word"].to_pylist())}, logs, np.zeros(len(logs)))
+    runs = _grow_pairs(learned, tree, n, least)
+    added = runs.select("run", "n", "more")
     for _ in range(1, depth):
-        tree.levels.append(_grow(learned, tree, least))
-    tree.flags = _flags(pairs)
+        runs, contexts = _grow(learned, tree, runs, least)
+        added = added.unionByName(contexts).unionByName(runs.select("run", "n", "more"))
+    added = added.where("more is not null")
+    tree.flags = _flags(added)
+    rarer = added.where(F.col("n") < least).select("run", "more")
     shared = spark.sparkContext.broadcast(tree)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -352,20 +374,19 @@ def score_texts(documents: DataFrame, held_out: Column, depth: int = DEPTH) -> D
                 rare = symbols < 0
                 edges = np.append(np.concatenate(([0], np.cumsum(rare)))[starts], rare.sum()).astype(np.int32)
                 words = pa.ListArray.from_arrays(pa.array(edges), pa.array(list(compress(tokens, rare.tolist())), pa.binary()))
-                scores, known = tree.score(symbols)
+                scores, asked, places = tree.score(symbols)
                 sums = (pa.array(np.add.reduceat(x, starts)) for x in (tree.logs[symbols], scores))
-                asked, places = tree.open_pairs(symbols, known)
                 asked = pa.ListArray.from_arrays(pa.array(np.searchsorted(places, [*starts, len(tokens)]).astype(np.int32)), pa.array(asked))
                 same = batch.slice(done, len(starts))
                 done += len(starts)
-                yield pa.record_batch([same["row"], same["doc_id"], same["held_out"], pa.array(np.diff(starts, append=len(tokens))), *sums, words, asked], ["row", "doc_id", "held_out", "n_tokens", "base", "tree", "rare", "pairs"])
+                yield pa.record_batch([same["row"], same["doc_id"], same["held_out"], pa.array(np.diff(starts, append=len(tokens))), *sums, words, asked], ["row", "doc_id", "held_out", "n_tokens", "base", "tree", "rare", "runs"])
 
     scored = texts.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", "held_out", "text")
-    scored = keep(scored.mapInArrow(run, "row long, doc_id long, held_out boolean, n_tokens long, base double, tree double, rare array<binary>, pairs array<long>"), "suffixtree")
+    scored = keep(scored.mapInArrow(run, "row long, doc_id long, held_out boolean, n_tokens long, base double, tree double, rare array<binary>, runs array<long>"), "suffixtree")
     words = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
     rest = words.groupBy("row").agg(F.count("*").alias("n_rare"), F.count("n").alias("n_found"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(room))).alias("log"))
-    longer = scored.select("row", F.explode("pairs").alias("pair")).join(pairs, "pair").groupBy("row").agg(F.sum("more").alias("more"))
-    joined = scored.drop("rare", "pairs").join(rest, "row", "left").join(longer, "row", "left")
+    longer = scored.select("row", F.explode("runs").alias("run")).join(rarer, "run").groupBy("row").agg(F.sum("more").alias("more"))
+    joined = scored.drop("rare", "runs").join(rest, "row", "left").join(longer, "row", "left")
     more = F.coalesce("log", F.lit(0.0))
     known = F.col("n_tokens") - F.coalesce("n_rare", F.lit(0)) + F.coalesce("n_found", F.lit(0))
     return joined.select("doc_id", "held_out", "n_tokens", known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("tree") + more + F.coalesce("more", F.lit(0.0))).alias("score"))
