@@ -90,3 +90,17 @@ def test_bodies_of_the_same_moment(spark):
     bodies = versions.select(F.col("body_md5").alias("m"), "body").distinct()
     found = current.join(bodies, current.body_md5.eqNullSafe(bodies.m)).select("doc_id", "fetched_at", "body")
     assert {(r.doc_id, r.fetched_at, None if r.body is None else bytes(r.body)) for r in found.collect()} == want
+
+
+def _runs_for_small_files(query, spark, table, name, scratch, monkeypatch):
+    """How many runs a streaming query makes of a table in several small files."""
+    for _ in range(3):
+        table.coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+    monkeypatch.setattr(runs, "new_run_dir", lambda spark, job: f"{scratch}/out")
+    assert not query(spark, scratch).isEmpty()
+    return len(RunLog(spark, f"{scratch}/out").runs())
+
+
+def test_small_files_of_triples_share_a_micro_batch(spark, scratch, monkeypatch):
+    triples = spark.createDataFrame([(1, 1, "a", "b", "knows", None)], "batch_id long, line_no int, source string, target string, edge string, extra string")
+    assert _runs_for_small_files(runs.stream_graph_upsert, spark, triples, "kg_triples", scratch, monkeypatch) == 1
