@@ -104,3 +104,14 @@ def _runs_for_small_files(query, spark, table, name, scratch, monkeypatch):
 def test_small_files_of_triples_share_a_micro_batch(spark, scratch, monkeypatch):
     triples = spark.createDataFrame([(1, 1, "a", "b", "knows", None)], "batch_id long, line_no int, source string, target string, edge string, extra string")
     assert _runs_for_small_files(runs.stream_graph_upsert, spark, triples, "kg_triples", scratch, monkeypatch) == 1
+
+
+def _delivery(spark):
+    row = (1, "a.txt", "site", "web", "en", b"Anna met Paris in London today.", "2024-01-01")
+    table = spark.createDataFrame([row], "doc_id long, path string, site string, channel string, lang string, body binary, fetched_at string")
+    return table.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+
+
+def test_small_files_of_mentions_share_a_micro_batch(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(runs, "load_lookups", lambda spark, folder: load_lookups(spark, sf001))
+    assert _runs_for_small_files(runs.stream_mention_counts, spark, _delivery(spark), "corpus_docs", scratch, monkeypatch) == 1
