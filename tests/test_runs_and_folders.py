@@ -115,3 +115,7 @@ def _delivery(spark):
 def test_small_files_of_mentions_share_a_micro_batch(spark, sf001, scratch, monkeypatch):
     monkeypatch.setattr(runs, "load_lookups", lambda spark, folder: load_lookups(spark, sf001))
     assert _runs_for_small_files(runs.stream_mention_counts, spark, _delivery(spark), "corpus_docs", scratch, monkeypatch) == 1
+
+
+def test_small_files_of_sentences_share_a_micro_batch(spark, scratch, monkeypatch):
+    assert _runs_for_small_files(runs.stream_sentence_segmentation, spark, _delivery(spark), "corpus_docs", scratch, monkeypatch) == 1
