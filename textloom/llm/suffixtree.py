@@ -322,7 +322,8 @@ def _grow(texts: DataFrame, tree: SuffixTree, shorter: DataFrame, least: float)
     shared = texts.sparkSession.sparkContext.broadcast(tree)
     counts = keep(_with_keys(_run_counts(texts, shared, len(tree.levels) + 2).where(F.col("n") >= LEAST_RUNS)), "suffixtree")
     shared.destroy()
-    kept = counts.join(shorter.select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
+    # a context is itself a run of the tree
+    kept = counts.join(shorter.where("more is not null").select(F.col("run").alias("context"), F.col("n").alias("total")), "context")
     kept = kept.join(shorter.select(F.col("run").alias("rest"), "log"), "rest")
     kept = kept.withColumn("own", (F.col("n") - DISCOUNT) / F.col("total")).withColumn("before", F.pow(F.lit(10.0), "log"))
     states = keep(_states(kept, "context"), "suffixtree")
